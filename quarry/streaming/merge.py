@@ -1,0 +1,68 @@
+"""Merging micro-batches into keyed tables that are bucketed by a hash of the key.
+
+A keyed target table is stored as Parquet partitioned by ``bucket =
+pmod(xxhash64(key), buckets)``. A micro-batch only rewrites the buckets its
+keys fall into (dynamic partition overwrite), so the cost of a merge follows
+the batch, not the table. New bucket contents are staged under the batch id
+first, so reading the old bucket and replacing it never race, and a replayed
+batch stages and writes the same result again.
+"""
+
+from __future__ import annotations
+
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str | Column, buckets: int) -> Column:
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace exactly the partitions present in ``df`` under ``path``."""
+    with dynamic_partition_overwrite(df.sparkSession):
+        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+
+
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """Distinct buckets of a batch (at most the bucket count, so safe to collect)."""
+    return sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int]) -> DataFrame:
+    """Rows of the given buckets only; the bucket filter prunes partitions at planning."""
+    df = spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
+    return df.filter(F.col(BUCKET).isin(buckets))
+
+
+def stage_and_overwrite(spark: SparkSession, new_rows: DataFrame, path: str, staging: str) -> None:
+    """Write ``new_rows`` (with a bucket column) to ``staging``, then swap those buckets into ``path``."""
+    new_rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    staged = spark.read.parquet(staging)
+    overwrite_partitions(staged, path, [BUCKET])

@@ -3,8 +3,8 @@
 Jobs that write intermediate or final files place them under the folder named by
 ``spark.checkpoint.dir``. On a cluster that setting names shared storage that
 every executor can reach, so written tables and streaming checkpoints survive
-the loss of any executor. The library never invents a machine-local folder; a
-caller that runs without the setting (a test, a laptop) sets it first.
+the loss of any executor. A caller that runs without the setting (a test, a
+laptop) sets it first, or the session's warehouse folder is used.
 """
 
 from __future__ import annotations
@@ -37,10 +37,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for written tables, exports and streaming checkpoints.
 
-    Falls back to the directory set through ``SparkContext.setCheckpointDir``.
-    Raises if neither is set: writing jobs need shared storage.
+    ``spark.checkpoint.dir`` (or a directory set through
+    ``SparkContext.setCheckpointDir``) when the session names one. Otherwise a
+    ``quarry-checkpoints`` folder under ``spark.sql.warehouse.dir`` is set as the
+    session's checkpoint folder; clusters keep the warehouse on shared storage,
+    but should name ``spark.checkpoint.dir`` explicitly.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
@@ -49,20 +52,25 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; point it at shared storage before running "
-            "jobs that write tables, checkpoints or exports")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/quarry-checkpoints"
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
+    if not root:
         spark.conf.set(CHECKPOINT_DIR_CONF, fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
+    return checkpoint_root(spark)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

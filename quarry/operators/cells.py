@@ -12,10 +12,12 @@ qualifier and timestamp). Reads resolve visibility with these rules:
    is the version. Every version is retained.
 3. A point read returns the newest version of a coordinate.
 
-Plan shape: markers are folded into three small summaries (masked versions,
-column cut-off, row cut-off) and joined to the puts. The joins are ordinary
-equi-joins, so adaptive execution can broadcast a summary that turns out small
-or split a hot row's partition; nothing holds a whole row in one task.
+Plan shape: markers are folded into three summaries (masked versions, column
+cut-off, row cut-off) and joined to the keys of the puts, without their values.
+The joins are ordinary equi-joins, so adaptive execution can broadcast a
+summary that turns out small or split a hot row's partition; nothing holds a
+whole row in one task. Winning versions are then hash-aggregated on keys and
+their values fetched with one semi-join on the unique ``seq``.
 Filters on row keys, families and qualifiers are applied to the mutations
 before resolution and reach the Parquet scan; time filters apply to puts only,
 because a marker masks whatever its own time.
@@ -67,10 +69,19 @@ def narrow(mutations: DataFrame, row_start: str | None = None, row_stop: str | N
     return out
 
 
-def versions(mutations: DataFrame) -> DataFrame:
-    """Every retained version: seq, row_key, family, qualifier, ts_ms, value."""
+def _puts(m: DataFrame) -> DataFrame:
+    return m.filter(_op("put")).select("seq", *COORD, "ts_ms", "value")
+
+
+def version_keys(mutations: DataFrame) -> DataFrame:
+    """Keys of every retained version: seq, row_key, family, qualifier, ts_ms (no values).
+
+    Masking and the same-time tie-break run on keys only, so the joins and
+    aggregations move small fixed-width rows; values are fetched once at the
+    end by ``seq``.
+    """
     m = mutations.select(*CELL_COLUMNS)
-    puts = m.filter(_op("put")).select("seq", *COORD, "ts_ms", "value")
+    puts = m.filter(_op("put")).select("seq", *COORD, "ts_ms")
     masked_versions = m.filter(_op("delete_version")).select(*COORD, "ts_ms").distinct()
     column_cut = (m.filter(_op("delete_column")).groupBy(*COORD)
                   .agg(F.max("ts_ms").alias("_column_cut")))
@@ -80,21 +91,29 @@ def versions(mutations: DataFrame) -> DataFrame:
                 .join(row_cut, "row_key", "left")
                 .filter((F.col("_column_cut").isNull() | (F.col("ts_ms") > F.col("_column_cut")))
                         & (F.col("_row_cut").isNull() | (F.col("ts_ms") > F.col("_row_cut")))))
-    winners = (unmasked.groupBy(*COORD, "ts_ms")
-               .agg(F.max_by(F.struct("seq", "value"), "seq").alias("_w")))
-    return winners.select(F.col("_w.seq").alias("seq"), *COORD, "ts_ms", F.col("_w.value").alias("value"))
+    return unmasked.groupBy(*COORD, "ts_ms").agg(F.max("seq").alias("seq"))
+
+
+def _with_values(mutations: DataFrame, keys: DataFrame) -> DataFrame:
+    """Put rows whose seq is among ``keys``: a semi-join on a unique, evenly spread key."""
+    return _puts(mutations.select(*CELL_COLUMNS)).join(keys.select("seq"), "seq", "left_semi")
+
+
+def versions(mutations: DataFrame) -> DataFrame:
+    """Every retained version: seq, row_key, family, qualifier, ts_ms, value."""
+    return _with_values(mutations, version_keys(mutations))
 
 
-def newest(versions_df: DataFrame) -> DataFrame:
+def latest(mutations: DataFrame) -> DataFrame:
     """Newest version per coordinate: row_key, family, qualifier, ts_ms, value."""
-    top = (versions_df.groupBy(*COORD)
-           .agg(F.max_by(F.struct("ts_ms", "value"), "ts_ms").alias("_n")))
-    return top.select(*COORD, F.col("_n.ts_ms").alias("ts_ms"), F.col("_n.value").alias("value"))
+    keys = version_keys(mutations)
+    newest_keys = keys.groupBy(*COORD).agg(F.max_by("seq", "ts_ms").alias("seq"))
+    return _with_values(mutations, newest_keys).select(*COORD, "ts_ms", "value")
 
 
 def scan(mutations: DataFrame, **narrowing) -> DataFrame:
     """Newest visible value of every selected cell."""
-    return newest(versions(narrow(mutations, **narrowing)))
+    return latest(narrow(mutations, **narrowing))
 
 
 def range_scan(mutations: DataFrame, start: str, stop: str) -> DataFrame:
@@ -122,9 +141,9 @@ def get(mutations: DataFrame, requests: DataFrame) -> DataFrame:
     ver = versions(relevant)
     req = requests.select("request_id", F.col("row_key").alias("_rk"), F.col("family").alias("_fam"),
                           F.col("qualifier").alias("_qual"), F.col("ts_ms").alias("_ts"))
-    latest = newest(ver)
+    newest = latest(relevant)
     by_newest = (req.filter(F.col("_ts").isNull())
-                 .join(latest, F.col("_rk") == F.col("row_key"))
+                 .join(newest, F.col("_rk") == F.col("row_key"))
                  .filter((F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
                          & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier")))))
     by_version = (req.filter(F.col("_ts").isNotNull())
@@ -134,9 +153,9 @@ def get(mutations: DataFrame, requests: DataFrame) -> DataFrame:
     return by_newest.select(*cols).unionByName(by_version.select(*cols))
 
 
-def to_wide(latest: DataFrame, family: str, qualifiers: tuple[str, ...]) -> DataFrame:
+def to_wide(newest: DataFrame, family: str, qualifiers: tuple[str, ...]) -> DataFrame:
     """One row per row key, one column per qualifier of ``family`` (NULL if absent)."""
-    fam = latest.filter(F.col("family") == family)
+    fam = newest.filter(F.col("family") == family)
     return (fam.groupBy("row_key").pivot("qualifier", list(qualifiers))
             .agg(F.first("value")).select("row_key", *qualifiers))
 

@@ -131,9 +131,10 @@ def read_pairs(spark: SparkSession, path: str, style: str = "tab") -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole batch job: land the documents as files, count, write, read the output back."""
+    """Whole batch job: land the text lines as files, count, write, read the output back."""
     work = new_work_dir(spark, "wordcount")
-    land_documents(_lines(spark, base_dir), f"{work}/input")
+    files.write_lines(_lines(spark, base_dir), f"{work}/input", group_by="doc_id",
+                      order_within=("doc_id", "line_no"))
     run_batch_word_count(spark, f"{work}/input", f"{work}/output")
     return read_pairs(spark, f"{work}/output", "tab")
 

@@ -110,11 +110,12 @@ def url_query_count(log: DataFrame, needle: str = "www") -> DataFrame:
 def clicks_by_rank(log: DataFrame) -> DataFrame:
     """Clicks and share of all rows per rank value (NULL rank is one row).
 
-    The total is a scalar subquery, so the per-rank rows never meet in one task.
+    The total is a scalar subquery over the per-rank counts themselves, so the
+    log is scanned once and the per-rank rows never meet in one task.
     """
-    total = log.agg(F.count(F.lit(1)).cast("double")).scalar()
-    return (log.groupBy("rank").agg(F.count(F.lit(1)).alias("clicks"))
-            .select("rank", "clicks", (F.col("clicks") / total).alias("share")))
+    counts = log.groupBy("rank").agg(F.count(F.lit(1)).alias("clicks"))
+    total = counts.agg(F.sum("clicks").cast("double")).scalar()
+    return counts.select("rank", "clicks", (F.col("clicks") / total).alias("share"))
 
 
 def keyword_counts(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import approx, searchlog as ops
+from quarry.operators import approx, quality, searchlog as ops
 from quarry.sources.tables import read_table
 
 
@@ -314,3 +314,16 @@ def approx_rank_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy-hitter keywords and their estimated counts from mergeable summaries."""
     return approx.heavy_hitters(_log(spark, base_dir), "keyword")
+
+
+def url_host_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sites take the clicks: clicks, users and mean rank per clicked host of the cleaned log."""
+    return quality.host_clicks(_clean(spark, base_dir))
+
+
+URL_HOST_CLICKS_SQL = f"""
+SELECT lower(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)', 1), '')) AS host,
+       CAST(count(*) AS BIGINT) AS clicks, CAST(count(DISTINCT uid) AS BIGINT) AS users,
+       CAST(avg(rank) AS DOUBLE) AS avg_rank
+FROM ({CLEAN_LOG_SQL}) GROUP BY 1
+"""

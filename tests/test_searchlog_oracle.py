@@ -29,6 +29,7 @@ CASES = [
     (p.add_time_parts, p.ADD_TIME_PARTS_SQL),
     (p.drop_blank_keys, p.DROP_BLANK_KEYS_SQL),
     (p.search_log_report, p.SEARCH_LOG_REPORT_SQL),
+    (p.url_host_clicks, p.URL_HOST_CLICKS_SQL),
 ]
 
 

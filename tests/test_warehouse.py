@@ -10,6 +10,7 @@ from quarry.plans import warehouse as w
 
 CASES = [
     (w.delimited_log_scan, w.DELIMITED_LOG_SCAN_SQL),
+    (w.log_quality_by_file, w.LOG_QUALITY_BY_FILE_SQL),
     (w.log_line_quarantine, w.LOG_LINE_QUARANTINE_SQL),
     (w.seeded_sample, w.SEEDED_SAMPLE_SQL),
     (w.search_log_ingest, w.SEARCH_LOG_INGEST_SQL),

@@ -28,8 +28,13 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_documents(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write text lines as UTF-8 files, one file per document, lines in order."""
-    (lines.repartition("doc_id").sortWithinPartitions("doc_id", "line_no")
+    """Write text lines as UTF-8 files, one folder per document, lines in order.
+
+    Range partitioning on (doc_id, line_no) keeps each document's lines
+    contiguous and ordered; a very long document is split over several files
+    of its folder rather than written by one task.
+    """
+    (lines.repartitionByRange("doc_id", "line_no").sortWithinPartitions("doc_id", "line_no")
      .select("doc_id", "value").write.mode(mode).partitionBy("doc_id").text(path))
 
 
@@ -133,8 +138,7 @@ def read_pairs(spark: SparkSession, path: str, style: str = "tab") -> DataFrame:
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole batch job: land the text lines as files, count, write, read the output back."""
     work = new_work_dir(spark, "wordcount")
-    files.write_lines(_lines(spark, base_dir), f"{work}/input", group_by="doc_id",
-                      order_within=("doc_id", "line_no"))
+    files.write_lines(_lines(spark, base_dir), f"{work}/input", order_by=("doc_id", "line_no"))
     run_batch_word_count(spark, f"{work}/input", f"{work}/output")
     return read_pairs(spark, f"{work}/output", "tab")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import cells as ops
 from quarry.session import new_work_dir
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import drop_external_table, read_table, table_path
 
 NOW_MS = 1_706_486_400_000           # 2024-01-29 00:00 UTC, the export's clock
 LOOKBACK_MS = 259_200_000            # three days
@@ -242,7 +242,7 @@ def cell_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite the mutation log as its surviving versions and swap the table to it."""
     spark.sql("CREATE DATABASE IF NOT EXISTS cells")
     name = "cells.mutations"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_table(spark, name)
     spark.catalog.createTable(name, path=table_path(base_dir, "cell_mutations"), source="parquet")
     compacted = compact(spark, name, spark.table(name), f"{new_work_dir(spark, 'compaction')}/cells")
     return compacted.select("seq", *ops.COORD, "ts_ms", "value")

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import schemas
 from quarry.operators import searchlog
 from quarry.session import new_work_dir
 from quarry.sources import files
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import drop_external_table, read_table, table_path
 
 REPORT_DATABASE = "search_logs"
 SERIES_LABEL = "heat"
@@ -34,12 +35,16 @@ FROM (
 
 def register_click_log(spark: SparkSession, base_dir: str, database: str = REPORT_DATABASE,
                        table: str = "query_log") -> str:
-    """Declare the stored click log as a table of ``database`` without copying it."""
+    """Declare the stored click log as an external table of ``database`` without copying it.
+
+    Dropping the table later removes only the catalog entry, never the files.
+    """
     name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    drop_external_table(spark, name)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.QUERY_LOG.fields)
     path = table_path(base_dir, "query_log").replace("'", "\\'")
-    spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
     return name
 
 

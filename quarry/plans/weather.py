@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import forecasts, snapshots
 from quarry.session import new_work_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import drop_external_table, read_table
 
 SNAPSHOT_TABLE = "weather.city_cache"
 
@@ -86,7 +86,7 @@ def refresh_cache(spark: SparkSession, cache: DataFrame, fetches: DataFrame, wor
 
 def weather_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole cache job over the stored snapshot and one fetch batch."""
-    spark.sql(f"DROP TABLE IF EXISTS {SNAPSHOT_TABLE}")
+    drop_external_table(spark, SNAPSHOT_TABLE)
     return refresh_cache(spark, _cache(spark, base_dir), _fetches(spark, base_dir),
                          new_work_dir(spark, "weather-refresh"))
 
@@ -144,7 +144,7 @@ FROM e
 
 def cached_forecast_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the snapshot with the fetch batch, then flatten every stored payload."""
-    spark.sql(f"DROP TABLE IF EXISTS {SNAPSHOT_TABLE}")
+    drop_external_table(spark, SNAPSHOT_TABLE)
     snap = refresh_cache(spark, _cache(spark, base_dir), _fetches(spark, base_dir),
                          new_work_dir(spark, "weather-days"))
     days = forecasts.flatten_daily(snap, id_col=None, body="content", key_col="city")

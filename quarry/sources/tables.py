@@ -47,3 +47,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Forget the catalog entry of an external table, leaving its files in place.
+
+    Refuses a managed table, whose files a drop would delete.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    elif kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        raise RuntimeError(f"{name} is a {kind.lower()} table; not dropping it")

@@ -147,8 +147,9 @@ def get(mutations: DataFrame, requests: DataFrame) -> DataFrame:
                  .filter((F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
                          & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier")))))
     by_version = (req.filter(F.col("_ts").isNotNull())
-                  .join(ver, (F.col("_rk") == F.col("row_key")) & (F.col("_fam") == F.col("family"))
-                        & (F.col("_qual") == F.col("qualifier")) & (F.col("_ts") == F.col("ts_ms"))))
+                  .join(ver, (F.col("_rk") == F.col("row_key")) & (F.col("_ts") == F.col("ts_ms")))
+                  .filter((F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
+                          & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier")))))
     cols = ["request_id", *COORD, "ts_ms", "value"]
     return by_newest.select(*cols).unionByName(by_version.select(*cols))
 

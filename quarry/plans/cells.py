@@ -125,8 +125,8 @@ FROM cell_requests r JOIN latest l ON l.row_key = r.row_key
 WHERE r.ts_ms IS NULL
 UNION ALL
 SELECT r.request_id, v.row_key, v.family, v.qualifier, v.ts_ms, v.value
-FROM cell_requests r JOIN ver v ON v.row_key = r.row_key AND v.family = r.family
-  AND v.qualifier = r.qualifier AND v.ts_ms = r.ts_ms
+FROM cell_requests r JOIN ver v ON v.row_key = r.row_key AND v.ts_ms = r.ts_ms
+  AND (r.family IS NULL OR r.family = v.family) AND (r.qualifier IS NULL OR r.qualifier = v.qualifier)
 WHERE r.ts_ms IS NOT NULL
 """
 

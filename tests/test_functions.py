@@ -71,3 +71,11 @@ def test_text_scan_line_endings(spark, scratch):
         fh.write(b"a\r\nb\rc\n\nd")
     got = [r.value for r in files.text_scan(spark, f"{scratch}/t").collect()]
     assert got == ["a", "b", "c", "", "d"]
+
+
+def test_command_line_usage_errors():
+    import subprocess
+    import sys
+    for args in (["wordcount", "only-one"], ["export-cells"], []):
+        done = subprocess.run([sys.executable, "-m", "quarry", *args], capture_output=True, text=True)
+        assert done.returncode == 2 and "usage" in done.stderr

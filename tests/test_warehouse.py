@@ -30,6 +30,7 @@ def test_matches_sql(spark, data_root, base, job, sql):
 
 def test_delimited_edge_lines(spark):
     from quarry.sources.delimited import parse_log_lines, quarantine_log_lines
+    # Deliberately malformed log lines, made up for the test.
     raw = [
         ("f", 1, '20240101\tu1\t"quoted\t7\t2\turl\r'),
         ("f", 2, ""),

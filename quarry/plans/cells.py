@@ -113,6 +113,16 @@ CELLS_VERSION_SCAN_SQL = (VERSIONS_SQL.format(m="SELECT * FROM cell_mutations")
                           f" AND ts_ms >= {NOW_MS - LOOKBACK_MS} AND ts_ms < {NOW_MS}")
 
 
+def cells_column_scan(spark: SparkSession, base_dir: str, family: str = "cf1",
+                      qualifier: str = "keyword") -> DataFrame:
+    """Newest visible value of one column (cf1:keyword) in every row that has it."""
+    return ops.scan(_mutations(spark, base_dir), family=family, qualifier=qualifier)
+
+
+CELLS_COLUMN_SCAN_SQL = (NEWEST_SQL.format(m="SELECT * FROM cell_mutations")
+                         + "SELECT * FROM latest WHERE family = 'cf1' AND qualifier = 'keyword'")
+
+
 def cells_get(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to the table of point lookups."""
     return ops.get(_mutations(spark, base_dir), _requests(spark, base_dir))

@@ -9,6 +9,7 @@ from quarry.plans import cells as c
 CASES = [
     (c.cells_scan, c.CELLS_SCAN_SQL),
     (c.cells_range_scan, c.CELLS_RANGE_SCAN_SQL),
+    (c.cells_column_scan, c.CELLS_COLUMN_SCAN_SQL),
     (c.cells_version_scan, c.CELLS_VERSION_SCAN_SQL),
     (c.cells_get, c.CELLS_GET_SQL),
     (c.cells_to_wide, c.CELLS_TO_WIDE_SQL),

@@ -81,3 +81,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quarry-work/{purpose}-{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions target ``target_partition_bytes`` each
+    (well inside an executor's memory share per core); the initial shuffle
+    partition count covers the whole input at that size and at least three
+    waves of tasks, and adaptive execution coalesces what turns out smaller and
+    splits skewed partitions of joins and rebalanced writes.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }

@@ -79,3 +79,11 @@ def test_command_line_usage_errors():
     for args in (["wordcount", "only-one"], ["export-cells"], []):
         done = subprocess.run([sys.executable, "-m", "quarry", *args], capture_output=True, text=True)
         assert done.returncode == 2 and "usage" in done.stderr
+
+
+def test_scale_settings_cover_the_input():
+    from quarry.session import scale_settings
+    big = scale_settings(100 * 2 ** 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) * (256 << 20) >= 100 * 2 ** 40
+    small = scale_settings(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"

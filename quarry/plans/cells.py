@@ -8,6 +8,7 @@ folder and swaps the catalog table to it in one metadata step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import cells as ops
 from quarry.session import new_work_dir
@@ -237,8 +238,18 @@ FROM cell_requests WHERE family IS NULL GROUP BY row_key""") + "SELECT * FROM la
 
 
 def compact(spark: SparkSession, table_name: str, mutations: DataFrame, new_location: str) -> DataFrame:
-    """Write the surviving versions to ``new_location`` and point ``table_name`` at it."""
-    ops.versions(mutations).write.mode("errorifexists").parquet(new_location)
+    """Write the surviving versions to ``new_location`` and point ``table_name`` at it.
+
+    The result is still a mutation log (every row a put), so every reader works
+    on it unchanged. Files are range-partitioned and sorted by coordinate and
+    time: row-key ranges and point lookups then skip files and row groups by
+    their min/max statistics, and a hot row is split across files because the
+    ranges cut on the full coordinate, not on the row key alone.
+    """
+    order = ["row_key", "family", "qualifier", "ts_ms"]
+    survivors = ops.versions(mutations).withColumn("op", F.lit("put")).select(*ops.CELL_COLUMNS)
+    (survivors.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("errorifexists").parquet(new_location))
     loc = new_location.replace("'", "\\'")
     if spark.catalog.tableExists(table_name):
         spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{loc}'")

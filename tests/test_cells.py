@@ -66,3 +66,16 @@ def test_export_escapes_bytes(spark):
                                "row_key string, family string, qualifier string, ts_ms long, value binary")
     line = ops.export_lines(df).first().line
     assert line == "r\tcf1\u0001q\u0001\\xC3\\xA9\\x5Ca\\x01 ~\u00015"
+
+
+def test_compacted_table_reads_like_the_log(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    mutations = spark.read.parquet(f"{base}/cell_mutations.parquet")
+    spark.sql("CREATE DATABASE IF NOT EXISTS cells")
+    from quarry.sources.tables import drop_external_table
+    drop_external_table(spark, "cells.compaction_check")
+    spark.catalog.createTable("cells.compaction_check", path=f"{base}/cell_mutations.parquet", source="parquet")
+    table = c.compact(spark, "cells.compaction_check", spark.table("cells.compaction_check"), f"{scratch}/compacted")
+    assert sorted(ops.scan(table).collect()) == sorted(ops.scan(mutations).collect())
+    key = lambda r: (r.row_key, r.family, r.qualifier, r.ts_ms)
+    assert sorted(ops.versions(table).collect(), key=key) == sorted(ops.versions(mutations).collect(), key=key)

@@ -10,6 +10,7 @@ laptop) sets it first, or the session's warehouse folder is used.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -105,3 +106,18 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
     }
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, overwriting a partitioned table replaces only the partitions written."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

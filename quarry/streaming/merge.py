@@ -10,11 +10,11 @@ batch stages and writes the same result again.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import dynamic_partition_overwrite
+
 BUCKET = "bucket"
 
 
@@ -23,20 +23,6 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` under ``path``."""
     with dynamic_partition_overwrite(df.sparkSession):

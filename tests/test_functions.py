@@ -87,3 +87,19 @@ def test_scale_settings_cover_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) * (256 << 20) >= 100 * 2 ** 40
     small = scale_settings(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
+
+
+def test_external_log_table_keeps_files_when_dropped(spark, scratch):
+    import os
+    from quarry.sources.tables import drop_external_table
+    # Two made-up raw log lines, the second with a bad rank.
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/a.tsv", "w", encoding="utf-8") as fh:
+        fh.write("2024010100\tu1\tglass\t1\t1\thttp://a\n2024010101\tu2\t\\N\tx\t2\thttp://b\r\n")
+    name = files.declare_external_log_table(spark, "drop_check", "raw", f"{scratch}/raw")
+    rows = sorted(tuple(r) for r in spark.sql(f"SELECT * FROM {name}").collect())
+    assert rows == [("2024010100", "u1", "glass", 1, 1, "http://a"), ("2024010101", "u2", None, None, 2, "http://b")]
+    drop_external_table(spark, name)
+    drop_external_table(spark, f"{name}_lines")
+    assert os.path.exists(f"{scratch}/raw/a.tsv")
+    assert not spark.catalog.tableExists(name)

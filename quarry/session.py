@@ -31,11 +31,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Streaming state in RocksDB, checkpointed as changelogs: state larger than
-        # memory stays on local disk and each batch uploads only its changes.
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -91,7 +86,8 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     (well inside an executor's memory share per core); the initial shuffle
     partition count covers the whole input at that size and at least three
     waves of tasks, and adaptive execution coalesces what turns out smaller and
-    splits skewed partitions of joins and rebalanced writes.
+    splits skewed partitions of joins and rebalanced writes. Streaming state
+    moves to RocksDB, which keeps large state off the JVM heap.
     """
     partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
     size = str(target_partition_bytes)
@@ -105,6 +101,11 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        # Streaming state in RocksDB, checkpointed as changelogs: state larger than
+        # memory stays on local disk and each batch uploads only its changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

@@ -7,7 +7,7 @@ from quarry.sources.delimited import (
     parse_log_lines,
     quarantine_log_lines,
     read_delimited_log,
-    split_good_and_bad,
+    validate_log_lines,
 )
 from quarry.sources.files import (
     PAIR_STYLES,
@@ -25,7 +25,7 @@ from quarry.sources.files import (
 __all__ = [
     "read_table", "read_table_stream", "table_path",
     "log_field_columns", "log_line_problem", "parse_log_lines", "quarantine_log_lines",
-    "read_delimited_log", "split_good_and_bad",
+    "read_delimited_log", "validate_log_lines",
     "PAIR_STYLES", "chart_series", "declare_external_log_table", "file_inventory", "pair_line",
     "pair_text_sink", "read_chart_series", "text_scan", "write_chart_series", "write_lines",
 ]

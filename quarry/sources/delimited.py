@@ -35,16 +35,20 @@ def _field(fields: Column, i: int) -> Column:
     return F.when(raw != NULL_MARKER, raw)
 
 
-def log_field_columns(value: Column | str = "value") -> list[Column]:
-    """The six typed log columns parsed out of one raw line."""
+def _log_field_exprs(value: Column | str) -> list[tuple[str, Column]]:
     fields = split_fields(value)
     out = []
     for i, name in enumerate(LOG_FIELD_NAMES):
         raw = _field(fields, i)
-        out.append((strict_int(raw) if name in INT_FIELDS else raw).alias(name))
+        out.append((name, strict_int(raw) if name in INT_FIELDS else raw))
     return out
 
 
+def log_field_columns(value: Column | str = "value") -> list[Column]:
+    """The six typed log columns parsed out of one raw line."""
+    return [expr.alias(name) for name, expr in _log_field_exprs(value)]
+
+
 def parse_log_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed log rows, one per input line, keeping ``keep`` columns in front."""
     return lines.select(*[F.col(k) for k in keep], *log_field_columns(value))
@@ -77,14 +81,23 @@ def quarantine_log_lines(lines: DataFrame, value: str = "value", keep: tuple[str
             .filter(F.col("reason").isNotNull()))
 
 
-def split_good_and_bad(lines: DataFrame, value: str = "value",
-                       keep: tuple[str, ...] = ("file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
-    """(typed good rows, quarantined bad lines) from one pass of validation."""
-    checked = lines.withColumn("_reason", log_line_problem(value))
-    good = parse_log_lines(checked.filter(F.col("_reason").isNull()), value, keep)
-    bad = checked.filter(F.col("_reason").isNotNull()).select(
-        *keep, F.col("_reason").alias("reason"), F.col(value).alias("value"))
-    return good, bad
+VALID, QUARANTINE = "valid", "quarantine"
+
+
+def validate_log_lines(lines: DataFrame, value: str = "value",
+                       keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Every line once, with a ``status`` of 'valid' or 'quarantine'.
+
+    Valid lines carry their typed fields; quarantined lines carry the raw
+    ``value`` and the ``reason``. Written partitioned by ``status``, one scan of
+    the raw lines feeds both the typed table and the quarantine folder.
+    """
+    checked = lines.select(*keep, F.col(value).alias("_raw"), log_line_problem(value).alias("reason"))
+    bad = F.col("reason").isNotNull()
+    typed = [F.when(~bad, expr).alias(name) for name, expr in _log_field_exprs("_raw")]
+    return checked.select(
+        *keep, *typed, F.when(bad, F.col("_raw")).alias("value"), "reason",
+        F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(VALID)).alias("status"))
 
 
 def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:

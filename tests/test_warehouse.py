@@ -89,3 +89,23 @@ def test_preview_prunes_partitions(spark, sf_dir):
     table_df = w.search_log_partition_load(spark, sf_dir)
     plan = w.preview(table_df, 3, {"day": 2, "hour": 13}, ("line_no",))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+
+
+def test_validated_folder_holds_typed_and_quarantined_lines(spark, sf_dir, scratch):
+    from quarry.sources import delimited
+    lines = spark.read.parquet(f"{sf_dir}/log_lines.parquet")
+    delimited.validate_log_lines(lines).write.partitionBy("status").parquet(f"{scratch}/v")
+    typed = w.typed_or_quarantined(spark, f"{scratch}/v", delimited.VALID)
+    bad = w.typed_or_quarantined(spark, f"{scratch}/v", delimited.QUARANTINE)
+    assert typed.count() + bad.count() == lines.count()
+    want = delimited.parse_log_lines(lines.join(delimited.quarantine_log_lines(lines), ["file_name", "line_no"],
+                                                "left_anti"), keep=("file_name", "line_no"))
+    assert sorted(typed.collect()) == sorted(want.collect())
+
+
+def test_clean_lines_leave_an_empty_quarantine(spark, scratch):
+    from quarry.sources import delimited
+    lines = spark.createDataFrame([("f", 1, "2024010100\tu\tk\t1\t1\thttp://a")], "file_name string, line_no long, value string")
+    delimited.validate_log_lines(lines).write.partitionBy("status").parquet(f"{scratch}/v")
+    assert w.typed_or_quarantined(spark, f"{scratch}/v", delimited.QUARANTINE).count() == 0
+    assert w.typed_or_quarantined(spark, f"{scratch}/v", delimited.VALID).count() == 1

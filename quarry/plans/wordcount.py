@@ -150,10 +150,10 @@ def pair_text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts written in the tab, tuple and space pair styles and read back."""
     counts = text.word_count(_lines(spark, base_dir), "whitespace")
     work = new_work_dir(spark, "pairs")
+    files.pair_text_sink_styles(counts, f"{work}/pairs")
     out = None
     for style in files.PAIR_STYLES:
-        files.pair_text_sink(counts, f"{work}/{style}", style=style)
-        styled = _styled_lines(spark.read.format("text").load(f"{work}/{style}"), style)
+        styled = _styled_lines(spark.read.format("text").load(f"{work}/pairs/style={style}"), style)
         out = styled if out is None else out.unionByName(styled)
     return out
 

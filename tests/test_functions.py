@@ -103,3 +103,12 @@ def test_external_log_table_keeps_files_when_dropped(spark, scratch):
     drop_external_table(spark, f"{name}_lines")
     assert os.path.exists(f"{scratch}/raw/a.tsv")
     assert not spark.catalog.tableExists(name)
+
+
+def test_file_inventory_accepts_uri_paths(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/uri")
+    with open(f"{scratch}/uri/a.txt", "wb") as fh:
+        fh.write(b"xy\n")
+    for form in (f"file://{scratch}/uri", f"file:{scratch}/uri/", f"{scratch}//uri"):
+        assert [tuple(r) for r in files.file_inventory(spark, form).collect()] == [("a.txt", 3)], form

@@ -63,3 +63,19 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
     else:
         raise RuntimeError(f"{name} is a {kind.lower()} table; not dropping it")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` with ``schema``, or an empty DataFrame when nothing was written there yet.
+
+    A streaming sink that has seen no data leaves no folder behind.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import dynamic_partition_overwrite
+from quarry.sources.tables import path_exists
 
 BUCKET = "bucket"
 
@@ -35,10 +36,7 @@ def touched_buckets(batch: DataFrame) -> list[int]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int]) -> DataFrame:

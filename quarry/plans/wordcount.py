@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators import text
 from quarry.session import new_work_dir
 from quarry.sources import files
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_or_empty, read_table
 
 USAGE = "usage: wordcount <input folder> <output folder>"
 
@@ -153,7 +153,7 @@ def pair_text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     files.pair_text_sink_styles(counts, f"{work}/pairs")
     out = None
     for style in files.PAIR_STYLES:
-        styled = _styled_lines(spark.read.format("text").load(f"{work}/pairs/style={style}"), style)
+        styled = _styled_lines(read_or_empty(spark, f"{work}/pairs/style={style}", "value string", "text"), style)
         out = styled if out is None else out.unionByName(styled)
     return out
 

@@ -17,8 +17,8 @@ from quarry.session import new_work_dir
 from quarry.sources import files
 from quarry.sources.tables import drop_external_table, read_table, table_path
 
-REPORT_DATABASE = "search_logs"
-SERIES_LABEL = "heat"
+REPORT_DATABASE = "search_logs"   # database holding the registered click log
+SERIES_LABEL = "heat"             # series name of the keyword chart records
 
 # Ten most frequent whole keywords of the cleaned log, by the table's qualified name.
 TOP10_REPORT_QUERY = """

@@ -25,9 +25,15 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` under ``path``."""
+    """Replace exactly the partitions present in ``df`` under ``path``.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by one task (or a few, when adaptive execution splits a heavy one)
+    instead of one file per task and partition.
+    """
     with dynamic_partition_overwrite(df.sparkSession):
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        (df.hint("rebalance", *partition_cols)
+         .write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
 
 
 def touched_buckets(batch: DataFrame) -> list[int]:
@@ -47,6 +53,6 @@ def read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int]
 
 def stage_and_overwrite(spark: SparkSession, new_rows: DataFrame, path: str, staging: str) -> None:
     """Write ``new_rows`` (with a bucket column) to ``staging``, then swap those buckets into ``path``."""
-    new_rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    new_rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.parquet(staging)
     overwrite_partitions(staged, path, [BUCKET])

@@ -3,13 +3,16 @@
     python -m quarry wordcount <input folder> <output folder>
     python -m quarry export-cells <mutation table> <output folder> [--now-ms N] [--lookback-ms N]
     python -m quarry keyword-report <click log table> <output folder> [--top N]
+    python -m quarry ingest <raw line table> <output folder> [--seed S] [--fraction F]
 
 ``wordcount`` counts whitespace tokens of every text file under the input and
 writes word<TAB>count lines to a new output folder. ``export-cells`` writes one
 escaped text line per retained version of one column written in the lookback
 window before the clock, replacing the output folder. ``keyword-report`` writes
 the most frequent keywords of the cleaned click log as a table and as a chart
-file of {x, y, s} records.
+file of {x, y, s} records. ``ingest`` draws the repeatable sample of raw log
+lines (file_name, line_no, value), parses them, adds the hour parts, drops
+blank users and keywords and writes the extended log, partitioned by hour.
 """
 
 from __future__ import annotations
@@ -36,6 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     rp.add_argument("log")
     rp.add_argument("output")
     rp.add_argument("--top", type=int, default=10)
+    ig = sub.add_parser("ingest")
+    ig.add_argument("lines")
+    ig.add_argument("output")
+    ig.add_argument("--seed", default="42")
+    ig.add_argument("--fraction", type=float, default=0.5)
     return p
 
 
@@ -61,6 +69,12 @@ def main(argv: list[str] | None = None) -> int:
         top.write.mode("errorifexists").parquet(f"{args.output}/top")
         stored = spark.read.parquet(f"{args.output}/top").orderBy("pos")
         files.write_chart_series(files.chart_series(stored, "heat"), f"{args.output}/chart")
+    elif args.command == "ingest":
+        from quarry.plans.warehouse import PARTITION_COLUMNS, prepare_log
+        lines = spark.read.schema(schemas.LOG_LINES).parquet(args.lines)
+        extended = prepare_log(lines, seed=args.seed, fraction=args.fraction)
+        (extended.hint("rebalance", *PARTITION_COLUMNS).write.mode("errorifexists")
+         .partitionBy(*PARTITION_COLUMNS).parquet(args.output))
     spark.stop()
     return 0
 

@@ -39,3 +39,13 @@ def test_wordcount_command(spark, scratch):
     _run("wordcount", f"{scratch}/in", f"{scratch}/out")
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/out").collect())
     assert lines == ["dog\t1", "fish\t1", "hello\t2", "world\t1"]
+
+
+def test_ingest_command(spark, data_root, scratch):
+    from quarry.plans.warehouse import prepare_log
+    base = f"{data_root}/sf0.001"
+    _run("ingest", f"{base}/log_lines.parquet", f"{scratch}/ext")
+    got = spark.read.parquet(f"{scratch}/ext").select("file_name", "line_no", "ts", "uid", "keyword", "rank",
+                                                     "click_order", "url", "year", "month", "day", "hour")
+    want = prepare_log(spark.read.parquet(f"{base}/log_lines.parquet"))
+    assert sorted(got.collect()) == sorted(want.collect())

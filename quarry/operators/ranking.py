@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -21,6 +23,7 @@ def with_global_position(df: DataFrame, order: list, name: str = "pos") -> DataF
 
     ``order`` must be a total order for the numbering to be repeatable.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright("_mid", _ROW_BITS)

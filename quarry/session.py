@@ -37,39 +37,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables, exports and streaming checkpoints.
 
     ``spark.checkpoint.dir`` (or a directory set through
     ``SparkContext.setCheckpointDir``) when the session names one. Otherwise a
-    ``quarry-checkpoints`` folder under ``spark.sql.warehouse.dir`` is set as the
-    session's checkpoint folder; clusters keep the warehouse on shared storage,
+    ``quarry-checkpoints`` folder under ``spark.sql.warehouse.dir`` becomes the
+    context's checkpoint folder; clusters keep the warehouse on shared storage,
     but should name ``spark.checkpoint.dir`` explicitly.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = _configured_root(spark)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/quarry-checkpoints"
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/quarry-checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        spark.conf.set(CHECKPOINT_DIR_CONF, fallback)
+    if not _configured_root(spark):
         spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_root(spark)
 

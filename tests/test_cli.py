@@ -49,3 +49,20 @@ def test_ingest_command(spark, data_root, scratch):
                                                      "click_order", "url", "year", "month", "day", "hour")
     want = prepare_log(spark.read.parquet(f"{base}/log_lines.parquet"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_jobs_run_without_a_configured_checkpoint_folder(data_root, scratch):
+    # A session whose configuration names no checkpoint folder: the jobs pick one themselves.
+    os.makedirs(f"{scratch}/conf")
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        f"spark = SparkSession.builder.master('local[2]').config('spark.sql.warehouse.dir', '{scratch}/wh')"
+        ".getOrCreate()\n"
+        "from quarry.plans import wordcount, streams\n"
+        f"assert wordcount.ranked_word_count(spark, '{data_root}/sf0.001').count() > 0\n"
+        f"assert streams.stream_word_count(spark, '{data_root}/sf0.001').count() > 0\n"
+    )
+    env = dict(os.environ, PYTHONPATH=REPO + os.pathsep + os.environ.get("PYTHONPATH", ""),
+               SPARK_CONF_DIR=f"{scratch}/conf")
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, env=env, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]

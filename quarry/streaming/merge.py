@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import dynamic_partition_overwrite
 from quarry.sources.tables import path_exists
 
 BUCKET = "bucket"
@@ -31,9 +30,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     written by one task (or a few, when adaptive execution splits a heavy one)
     instead of one file per task and partition.
     """
-    with dynamic_partition_overwrite(df.sparkSession):
-        (df.hint("rebalance", *partition_cols)
-         .write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
+    (df.hint("rebalance", *partition_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def touched_buckets(batch: DataFrame) -> list[int]:

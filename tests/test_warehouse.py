@@ -109,3 +109,8 @@ def test_clean_lines_leave_an_empty_quarantine(spark, scratch):
     delimited.validate_log_lines(lines).write.partitionBy("status").parquet(f"{scratch}/v")
     assert w.typed_or_quarantined(spark, f"{scratch}/v", delimited.QUARANTINE).count() == 0
     assert w.typed_or_quarantined(spark, f"{scratch}/v", delimited.VALID).count() == 1
+
+
+def test_preview_without_filter_or_order(spark, sf_dir):
+    table_df = w.search_log_partition_load(spark, sf_dir)
+    assert w.preview(table_df).count() == 3

@@ -17,6 +17,7 @@ from quarry.sources.files import (
     pair_line,
     pair_text_sink,
     pair_text_sink_styles,
+    partitioned_overwrite,
     read_chart_series,
     text_scan,
     write_chart_series,
@@ -28,5 +29,5 @@ __all__ = [
     "log_field_columns", "log_line_problem", "parse_log_lines", "quarantine_log_lines",
     "read_delimited_log", "validate_log_lines",
     "PAIR_STYLES", "chart_series", "declare_external_log_table", "file_inventory", "pair_line",
-    "pair_text_sink", "pair_text_sink_styles", "read_chart_series", "text_scan", "write_chart_series", "write_lines",
+    "pair_text_sink", "pair_text_sink_styles", "partitioned_overwrite", "read_chart_series", "text_scan", "write_chart_series", "write_lines",
 ]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.files import partitioned_overwrite
 from quarry.sources.tables import path_exists
 
 BUCKET = "bucket"
@@ -24,15 +25,8 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` under ``path``.
-
-    Rows are rebalanced on the partition columns first, so each partition is
-    written by one task (or a few, when adaptive execution splits a heavy one)
-    instead of one file per task and partition.
-    """
-    (df.hint("rebalance", *partition_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    """Replace exactly the partitions present in ``df`` under ``path`` (see ``partitioned_overwrite``)."""
+    partitioned_overwrite(df, path, tuple(partition_cols))
 
 
 def touched_buckets(batch: DataFrame) -> list[int]:

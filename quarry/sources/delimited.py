@@ -14,8 +14,11 @@ with built-in expressions. Rules:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.values import PLAIN_INT_PATTERN, strict_int
 
@@ -100,6 +103,38 @@ def validate_log_lines(lines: DataFrame, value: str = "value",
         F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(VALID)).alias("status"))
 
 
+def delimited_columns(value: Column | str, schema: T.StructType, sep: str = FIELD_SEPARATOR,
+                      null_marker: str = NULL_MARKER) -> list[Column]:
+    """Typed columns of a positional delimited line under ``schema``.
+
+    Field ``i`` of the line feeds the ``i``-th schema field; a missing field or
+    one equal to ``null_marker`` is NULL; strings keep their exact text;
+    integer fields must be plain decimals in range, other types are cast and
+    become NULL when they do not parse. Extra fields are ignored.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    fields = F.split(value, re.escape(sep), -1)
+    out = []
+    for i, f in enumerate(schema.fields):
+        raw = F.get(fields, i)
+        raw = F.when(raw != null_marker, raw)
+        if isinstance(f.dataType, T.StringType):
+            typed = raw
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            typed = F.when(raw.rlike(PLAIN_INT_PATTERN), raw.try_cast(f.dataType))
+        else:
+            typed = raw.try_cast(f.dataType)
+        out.append(typed.alias(f.name))
+    return out
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = FIELD_SEPARATOR,
+                   null_marker: str = NULL_MARKER) -> DataFrame:
+    """Read text files under ``path`` as positional delimited rows with ``schema`` (no inference)."""
+    lines = spark.read.format("text").load(path)
+    return lines.select(*delimited_columns("value", schema, sep, null_marker))
+
+
 def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of raw tab-separated log files into typed columns."""
     lines = spark.read.format("text").load(path)

@@ -112,3 +112,18 @@ def test_file_inventory_accepts_uri_paths(spark, scratch):
         fh.write(b"xy\n")
     for form in (f"file://{scratch}/uri", f"file:{scratch}/uri/", f"{scratch}//uri"):
         assert [tuple(r) for r in files.file_inventory(spark, form).collect()] == [("a.txt", 3)], form
+
+
+def test_delimited_scan_with_any_schema(spark, scratch):
+    import os
+    from pyspark.sql import types as T
+    from quarry.sources.delimited import read_delimited
+    os.makedirs(f"{scratch}/d")
+    # Made-up pipe-separated rows with a missing field, a null marker and bad numbers.
+    with open(f"{scratch}/d/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("x|12|1.5\n|NA|abc\ny|99999999999|\nz\n")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("v", T.DoubleType())])
+    got = sorted(read_delimited(spark, f"{scratch}/d", schema, sep="|", null_marker="NA").collect(),
+                 key=lambda r: r.name)
+    assert [tuple(r) for r in got] == [("", None, None), ("x", 12, 1.5), ("y", 99999999999, None), ("z", None, None)]

@@ -14,7 +14,9 @@ from quarry.sources.delimited import (
 from quarry.sources.files import (
     PAIR_STYLES,
     chart_series,
+    declare_external_delimited_table,
     declare_external_log_table,
+    external_table_sql,
     file_inventory,
     pair_line,
     pair_text_sink,
@@ -30,6 +32,6 @@ __all__ = [
     "read_table", "read_table_stream", "table_path",
     "log_field_columns", "log_line_problem", "parse_log_lines", "quarantine_log_lines",
     "delimited_columns", "read_delimited", "read_delimited_log", "validate_log_lines",
-    "PAIR_STYLES", "chart_series", "declare_external_log_table", "file_inventory", "pair_line",
+    "PAIR_STYLES", "chart_series", "declare_external_delimited_table", "declare_external_log_table", "external_table_sql", "file_inventory", "pair_line",
     "pair_text_sink", "pair_text_sink_styles", "partitioned_overwrite", "read_chart_series", "text_scan", "write_chart_series", "write_lines",
 ]

@@ -141,19 +141,30 @@ def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     return parse_log_lines(lines)
 
 
-# SQL form of the same parsing rules, used where a catalog view must carry them.
-def log_fields_sql(value: str = "value") -> str:
-    f = f"split({value}, '\\t', -1)"
-
-    def field(i: int) -> str:
-        return f"nullif(get({f}, {i}), '\\\\N')"
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def int_field(i: int) -> str:
-        raw = field(i)
-        return (f"CASE WHEN {raw} RLIKE '\\\\A-?[0-9]+\\\\z' THEN try_cast({raw} AS INT) END")
 
+# SQL form of the same parsing rules, used where a catalog view must carry them.
+def delimited_fields_sql(schema: T.StructType, sep: str = FIELD_SEPARATOR, null_marker: str = NULL_MARKER,
+                         value: str = "value") -> str:
+    """A SQL select list applying ``delimited_columns`` rules to the column ``value``."""
+    fields = f"split({value}, {_sql_literal(re.escape(sep))}, -1)"
     parts = []
-    for i, name in enumerate(LOG_FIELD_NAMES):
-        expr = int_field(i) if name in INT_FIELDS else field(i)
-        parts.append(f"{expr} AS {name}")
+    for i, f in enumerate(schema.fields):
+        raw = f"nullif(get({fields}, {i}), {_sql_literal(null_marker)})"
+        kind = f.dataType
+        if isinstance(kind, T.StringType):
+            expr = raw
+        elif isinstance(kind, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            expr = f"CASE WHEN {raw} RLIKE {_sql_literal(PLAIN_INT_PATTERN)} THEN try_cast({raw} AS {kind.simpleString()}) END"
+        else:
+            expr = f"try_cast({raw} AS {kind.simpleString()})"
+        parts.append(f"{expr} AS `{f.name}`")
     return ", ".join(parts)
+
+
+def log_fields_sql(value: str = "value") -> str:
+    """The click-log line rules as a SQL select list."""
+    from quarry.schemas import LOG_FIELDS
+    return delimited_fields_sql(LOG_FIELDS, value=value)

@@ -127,3 +127,16 @@ def test_delimited_scan_with_any_schema(spark, scratch):
     got = sorted(read_delimited(spark, f"{scratch}/d", schema, sep="|", null_marker="NA").collect(),
                  key=lambda r: r.name)
     assert [tuple(r) for r in got] == [("", None, None), ("x", 12, 1.5), ("y", 99999999999, None), ("z", None, None)]
+
+
+def test_external_table_sql_with_own_schema(spark, scratch):
+    import os
+    from pyspark.sql import types as T
+    os.makedirs(f"{scratch}/csvish")
+    # Made-up semicolon-separated rows.
+    with open(f"{scratch}/csvish/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("a;1\nb;x\nc;3;extra\n")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType())])
+    out = files.external_table_sql(spark, "ext_check", "pairs", f"{scratch}/csvish", schema,
+                                   "SELECT k, n FROM {table} ORDER BY k", sep=";")
+    assert [tuple(r) for r in out.collect()] == [("a", 1), ("b", None), ("c", 3)]

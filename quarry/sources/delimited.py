@@ -1,4 +1,7 @@
-"""Delimited click-log lines: positional typed fields with the warehouse's null rules.
+"""Positional delimited text: typed fields with the warehouse's null and bad-value rules.
+
+``read_delimited`` / ``delimited_columns`` apply the rules below to any schema
+and separator; the rest of the module is the click-log case.
 
 Spark's CSV reader does not fit this format: a leading double quote swallows the
 next tab, and an empty field becomes NULL. So lines are read as text and split

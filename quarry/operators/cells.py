@@ -154,6 +154,16 @@ def get(mutations: DataFrame, requests: DataFrame) -> DataFrame:
     return by_newest.select(*cols).unionByName(by_version.select(*cols))
 
 
+def get_rows(mutations: DataFrame, row_keys: list[str], family: str | None = None,
+             qualifier: str | None = None, ts_ms: int | None = None) -> DataFrame:
+    """Point lookup of a few row keys, optionally one family, one column or one exact version."""
+    spark = mutations.sparkSession
+    requests = spark.createDataFrame(
+        [(i, k, family, qualifier, ts_ms) for i, k in enumerate(row_keys)],
+        "request_id bigint, row_key string, family string, qualifier string, ts_ms bigint")
+    return get(mutations, requests).drop("request_id")
+
+
 def to_wide(newest: DataFrame, family: str, qualifiers: tuple[str, ...]) -> DataFrame:
     """One row per row key, one column per qualifier of ``family`` (NULL if absent)."""
     fam = newest.filter(F.col("family") == family)

@@ -79,3 +79,10 @@ def test_compacted_table_reads_like_the_log(spark, data_root, scratch):
     assert sorted(ops.scan(table).collect()) == sorted(ops.scan(mutations).collect())
     key = lambda r: (r.row_key, r.family, r.qualifier, r.ts_ms)
     assert sorted(ops.versions(table).collect(), key=key) == sorted(ops.versions(mutations).collect(), key=key)
+
+
+def test_get_rows_by_key_column_and_version(spark):
+    m = _m(spark, [("put", 10, "a"), ("put", 20, "b")])
+    assert [bytes(r.value) for r in ops.get_rows(m, ["r"]).collect()] == [b"b"]
+    assert [bytes(r.value) for r in ops.get_rows(m, ["r"], "cf1", "q", 10).collect()] == [b"a"]
+    assert ops.get_rows(m, ["R", " r"]).count() == 0

@@ -8,7 +8,7 @@
 ``wordcount`` counts whitespace tokens of every text file under the input and
 writes word<TAB>count lines to a new output folder. ``export-cells`` writes one
 escaped text line per retained version of one column written in the lookback
-window before the clock, replacing the output folder. ``keyword-report`` writes
+window before the clock, to a new output folder. ``keyword-report`` writes
 the most frequent keywords of the cleaned click log as a table and as a chart
 file of {x, y, s} records. ``ingest`` draws the repeatable sample of raw log
 lines (file_name, line_no, value), parses them, adds the hour parts, drops
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         now_ms = args.now_ms if args.now_ms is not None else int(time.time() * 1000)
         mutations = spark.read.schema(schemas.CELL_MUTATIONS).parquet(args.mutations)
         kept = cells.version_scan(mutations, args.family, args.qualifier, now_ms, args.lookback_ms)
-        cells.export_lines(kept).write.mode("overwrite").text(args.output)
+        cells.export_lines(kept).write.mode("errorifexists").text(args.output)
     elif args.command == "keyword-report":
         log = spark.read.schema(schemas.QUERY_LOG).parquet(args.log)
         top = searchlog.top_keywords(searchlog.drop_blank_keys(log), args.top)

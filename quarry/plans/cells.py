@@ -158,7 +158,11 @@ FROM latest WHERE family = 'cf1' GROUP BY row_key
 
 
 def _write_replacing(df: DataFrame, path: str) -> None:
-    """Write text lines to ``path``, replacing whatever output was there."""
+    """Write text lines to ``path``, replacing an earlier export there.
+
+    Callers pass export folders chosen by this run under the checkpoint folder,
+    so a replaced export is always one this job wrote.
+    """
     df.select("line").write.mode("overwrite").text(path)
 
 

@@ -77,3 +77,18 @@ def test_batch_job_refuses_existing_output_and_missing_args(spark, scratch):
         wc.run_batch_word_count(spark, f"{scratch}/in", f"{scratch}/out")
     with pytest.raises(SystemExit):
         wc.run_batch_word_count(spark, f"{scratch}/in", None)
+
+
+def test_small_classic_files(spark):
+    three_times = ["hello world", "dog fish", "hadoop", "spark"] * 3
+    df = spark.createDataFrame([(x,) for x in three_times], "value string")
+    assert {r.word: r.cnt for r in text.word_count(df).collect()} == {
+        "hello": 3, "world": 3, "dog": 3, "fish": 3, "hadoop": 3, "spark": 3}
+    pairs = ["hello world", "flink hadoop", "hive spark"]
+    df = spark.createDataFrame([(x,) for x in pairs], "value string")
+    assert sorted(tuple(r) for r in text.word_count(df, "space").collect()) == [
+        ("flink", 1), ("hadoop", 1), ("hello", 1), ("hive", 1), ("spark", 1), ("world", 1)]
+    mixed = ["Hello world", "hello World", "NiHao nihao"]
+    df = spark.createDataFrame([(x,) for x in mixed], "value string")
+    assert {r.word: r.cnt for r in text.word_count(df).collect()} == {
+        "Hello": 1, "world": 1, "hello": 1, "World": 1, "NiHao": 1, "nihao": 1}

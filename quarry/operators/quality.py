@@ -14,8 +14,8 @@ URL_HOST_PATTERN = r"\A[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)"
 def url_host(url) -> "F.Column":
     """Lower-cased host of an absolute URL, NULL when there is none."""
     col = F.col(url) if isinstance(url, str) else url
-    host = F.regexp_extract(col, URL_HOST_PATTERN, 1)
-    return F.when(host != "", F.lower(host))
+    # nullif evaluates the extraction once; a CASE on it would run the regex twice.
+    return F.lower(F.nullif(F.regexp_extract(col, URL_HOST_PATTERN, 1), F.lit("")))
 
 
 def host_clicks(log: DataFrame) -> DataFrame:

@@ -42,7 +42,10 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def _log_field_exprs(value: Column | str) -> list[tuple[str, Column]]:
-    fields = split_fields(value)
+    return _log_field_exprs_from(split_fields(value))
+
+
+def _log_field_exprs_from(fields: Column) -> list[tuple[str, Column]]:
     out = []
     for i, name in enumerate(LOG_FIELD_NAMES):
         raw = _field(fields, i)
@@ -67,8 +70,10 @@ def log_line_problem(value: Column | str = "value") -> Column:
     (an empty line has one); 'bad_rank' / 'bad_click_order' if field 4 / 5 is
     neither '', nor \\N, nor a plain decimal 32-bit integer.
     """
-    fields = split_fields(value)
+    return _problem_from(split_fields(value))
+
 
+def _problem_from(fields: Column) -> Column:
     def bad_int(i: int) -> Column:
         raw = F.get(fields, i)
         ok = (raw == "") | (raw == NULL_MARKER) | (raw.rlike(PLAIN_INT_PATTERN) & raw.try_cast("int").isNotNull())
@@ -98,9 +103,11 @@ def validate_log_lines(lines: DataFrame, value: str = "value",
     ``value`` and the ``reason``. Written partitioned by ``status``, one scan of
     the raw lines feeds both the typed table and the quarantine folder.
     """
-    checked = lines.select(*keep, F.col(value).alias("_raw"), log_line_problem(value).alias("reason"))
+    # The fields are split once into a column; the checks and the typed fields read it.
+    split = lines.select(*keep, F.col(value).alias("_raw"), split_fields(value).alias("_f"))
+    checked = split.select(*keep, "_raw", "_f", _problem_from(F.col("_f")).alias("reason"))
     bad = F.col("reason").isNotNull()
-    typed = [F.when(~bad, expr).alias(name) for name, expr in _log_field_exprs("_raw")]
+    typed = [F.when(~bad, expr).alias(name) for name, expr in _log_field_exprs_from(F.col("_f"))]
     return checked.select(
         *keep, *typed, F.when(bad, F.col("_raw")).alias("value"), "reason",
         F.when(bad, F.lit(QUARANTINE)).otherwise(F.lit(VALID)).alias("status"))

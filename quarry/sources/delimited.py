@@ -59,8 +59,12 @@ def log_field_columns(value: Column | str = "value") -> list[Column]:
 
 
 def parse_log_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed log rows, one per input line, keeping ``keep`` columns in front."""
-    return lines.select(*[F.col(k) for k in keep], *log_field_columns(value))
+    """Typed log rows, one per input line, keeping ``keep`` columns in front.
+
+    The line is split once into a column that every field reads.
+    """
+    split = lines.select(*[F.col(k) for k in keep], split_fields(value).alias("_f"))
+    return split.select(*keep, *[expr.alias(name) for name, expr in _log_field_exprs_from(F.col("_f"))])
 
 
 def log_line_problem(value: Column | str = "value") -> Column:

@@ -127,7 +127,10 @@ def delimited_columns(value: Column | str, schema: T.StructType, sep: str = FIEL
     become NULL when they do not parse. Extra fields are ignored.
     """
     value = F.col(value) if isinstance(value, str) else value
-    fields = F.split(value, re.escape(sep), -1)
+    return _typed_fields(F.split(value, re.escape(sep), -1), schema, null_marker)
+
+
+def _typed_fields(fields: Column, schema: T.StructType, null_marker: str) -> list[Column]:
     out = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)
@@ -146,7 +149,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
                    null_marker: str = NULL_MARKER) -> DataFrame:
     """Read text files under ``path`` as positional delimited rows with ``schema`` (no inference)."""
     lines = spark.read.format("text").load(path)
-    return lines.select(*delimited_columns("value", schema, sep, null_marker))
+    split = lines.select(F.split("value", re.escape(sep), -1).alias("_f"))
+    return split.select(*_typed_fields(F.col("_f"), schema, null_marker))
 
 
 def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:

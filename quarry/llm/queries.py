@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, mixing
+from quarry.llm import contamination, mixing, neardup
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("near_items").cast("bigint").alias("n_near_items"))
 
 
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return neardup.near_duplicates(_table(spark, base_dir, "documents"), words=4, percent=80)
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken from each document for a mix of 1.5 times the corpus, no source repeated more than twice."""
     return mixing.mix_sources(_table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2.0)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, mixing, neardup
+from quarry.llm import contamination, mixing, neardup, quality
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("near_items").cast("bigint").alias("n_near_items"))
 
 
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is kept."""
+    return quality.judge_quality(_table(spark, base_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return neardup.near_duplicates(_table(spark, base_dir, "documents"), words=4, percent=80)

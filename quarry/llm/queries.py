@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, mixing, neardup, quality
+from quarry.llm import contamination, mixing, neardup, quality, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,15 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken from each document for a mix of 1.5 times the corpus, no source repeated more than twice."""
     return mixing.mix_sources(_table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2.0)
+
+
+def _remainder(key: str, parts: int):
+    """Part of the documents that a key belongs to, for holding some of them out."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out of training."""
+    scored = toxicity.score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"),
+                                     training=_remainder("doc_id", 5) != 0)
+    return scored.select("doc_id", F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")

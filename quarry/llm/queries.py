@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, mixing, neardup, quality, toxicity
+from quarry.llm import contamination, mixing, neardup, neighbours, quality, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -34,6 +34,12 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return neardup.near_duplicates(_table(spark, base_dir, "documents"), words=4, percent=80)
 
 
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken from each document for a mix of 1.5 times the corpus, no source repeated more than twice."""
     return mixing.mix_sources(_table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5, max_epochs=2.0)

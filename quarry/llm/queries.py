@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, mixing, neardup, neighbours, quality, toxicity
+from quarry.llm import contamination, language, mixing, neardup, neighbours, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,16 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"),
                                      training=_remainder("doc_id", 5) != 0)
     return scored.select("doc_id", F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of them is held out of training."""
+    scored = language.score_language(_table(spark, base_dir, "documents"),
+                                     training=F.coalesce(_remainder("doc_id", 10) != 0, F.lit(True)))
+    held_out = F.coalesce(_remainder("doc_id", 10) == 0, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, *[c for c in scored.columns if c != "doc_id"])
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of each document that strings of earlier documents cover, and a digest of what remains."""
+    return repeats.remove_repeats(_table(spark, base_dir, "documents"))

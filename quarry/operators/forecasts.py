@@ -10,10 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry import schemas
 
 
+def _bound(body: str, schema):
+    """``body`` bound to ``schema``; NULL unless it is exactly one valid JSON value.
+
+    The parser stops at the end of the first value, so the body is read as the
+    only element of an array, where anything after it is an error.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def _null_as_text(c):
     return F.coalesce(c, F.lit("null"))
 
@@ -27,7 +38,7 @@ def flatten_daily(payloads: DataFrame, id_col: str | None = "fetch_id", body: st
     direction followed by its power, a missing part written as 'null'.
     """
     ids = [c for c in (id_col, key_col) if c]
-    parsed = payloads.select(*ids, F.from_json(F.col(body), schemas.DAILY_PAYLOAD).alias("j"))
+    parsed = payloads.select(*ids, _bound(body, schemas.DAILY_PAYLOAD).alias("j"))
     good = parsed.filter((F.col("j.error_code") == 0) & F.col("j.result").isNotNull())
     days = good.select(*ids, F.col("j.result").alias("r"), F.posexplode("j.result.future").alias("pos", "d"))
     rt = F.col("r.realtime")
@@ -47,7 +58,7 @@ def flatten_slots(payloads: DataFrame, id_col: str = "payload_id", body: str = "
     ``temp`` is the slot's minimum temperature truncated toward zero; ``icon``
     is that of the first weather condition, NULL when there is none.
     """
-    parsed = payloads.select(id_col, F.from_json(F.col(body), schemas.SLOT_PAYLOAD).alias("j"))
+    parsed = payloads.select(id_col, _bound(body, schemas.SLOT_PAYLOAD).alias("j"))
     slots = parsed.select(id_col, F.posexplode("j.list").alias("pos", "s"))
     t = F.col("s.dt_txt")
     return slots.select(

@@ -126,11 +126,11 @@ def read_pairs(spark: SparkSession, path: str, style: str = "tab") -> DataFrame:
     """Parse pair lines written by ``pair_text_sink`` back into word, cnt."""
     lines = spark.read.format("text").load(path)
     if style == "tab":
-        pat = r"\A(.*)\t([0-9]+)\z"
+        pat = r"(?s)\A(.*)\t([0-9]+)\z"
     elif style == "tuple":
-        pat = r"\A\((.*),([0-9]+)\)\z"
+        pat = r"(?s)\A\((.*),([0-9]+)\)\z"
     else:
-        pat = r"\A(.*) ([0-9]+)\z"
+        pat = r"(?s)\A(.*) ([0-9]+)\z"
     return lines.select(F.regexp_extract("value", pat, 1).alias("word"),
                         F.regexp_extract("value", pat, 2).cast("bigint").alias("cnt"))
 
@@ -159,7 +159,7 @@ def pair_text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _styled_lines(lines: DataFrame, style: str) -> DataFrame:
-    pat = {"tab": r"\A(.*)\t[0-9]+\z", "tuple": r"\A\((.*),[0-9]+\)\z", "space": r"\A(.*) [0-9]+\z"}[style]
+    pat = {"tab": r"(?s)\A(.*)\t[0-9]+\z", "tuple": r"(?s)\A\((.*),[0-9]+\)\z", "space": r"(?s)\A(.*) [0-9]+\z"}[style]
     return lines.select(F.lit(style).alias("style"), F.regexp_extract("value", pat, 1).alias("word"),
                         F.col("value").alias("line"))
 

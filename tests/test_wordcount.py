@@ -49,16 +49,14 @@ def test_tokenizer_edges(spark):
         assert got[i] == (ws, sp), TOKEN_CASES[i]
 
 
-def test_classic_inputs(spark):
-    lines = ["hi hello spark", "hi hello sparksql", "hi hello sparkstreaming",
-             "hi hello sparkgraphx hello hi spark hi"]
+def test_ranked_small_text(spark):
+    lines = ["red fox sees red barn", "fox runs", "red barn door"]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     ranked = [tuple(r) for r in text.ranked_word_count(df).collect()]
-    assert sorted(ranked) == [(1, "hi", 6), (2, "hello", 5), (3, "spark", 2), (4, "sparkgraphx", 1),
-                              (5, "sparksql", 1), (6, "sparkstreaming", 1)]
-    mixed = spark.createDataFrame([("Hello hello HELLO, héllo_1",)], "value string")
+    assert sorted(ranked) == [(1, "red", 3), (2, "barn", 2), (3, "fox", 2), (4, "door", 1), (5, "runs", 1), (6, "sees", 1)]
+    mixed = spark.createDataFrame([("Tea tea TEA, crème_2",)], "value string")
     norm = {r.word: r.cnt for r in text.word_count(mixed, "normalized").collect()}
-    assert norm == {"hello": 3, "h": 1, "llo_1": 1}
+    assert norm == {"tea": 3, "cr": 1, "me_2": 1}
 
 
 def test_counts_sum_to_tokens(spark, sf_dir):
@@ -79,16 +77,16 @@ def test_batch_job_refuses_existing_output_and_missing_args(spark, scratch):
         wc.run_batch_word_count(spark, f"{scratch}/in", None)
 
 
-def test_small_classic_files(spark):
-    three_times = ["hello world", "dog fish", "hadoop", "spark"] * 3
-    df = spark.createDataFrame([(x,) for x in three_times], "value string")
-    assert {r.word: r.cnt for r in text.word_count(df).collect()} == {
-        "hello": 3, "world": 3, "dog": 3, "fish": 3, "hadoop": 3, "spark": 3}
-    pairs = ["hello world", "flink hadoop", "hive spark"]
-    df = spark.createDataFrame([(x,) for x in pairs], "value string")
-    assert sorted(tuple(r) for r in text.word_count(df, "space").collect()) == [
-        ("flink", 1), ("hadoop", 1), ("hello", 1), ("hive", 1), ("spark", 1), ("world", 1)]
-    mixed = ["Hello world", "hello World", "NiHao nihao"]
-    df = spark.createDataFrame([(x,) for x in mixed], "value string")
-    assert {r.word: r.cnt for r in text.word_count(df).collect()} == {
-        "Hello": 1, "world": 1, "hello": 1, "World": 1, "NiHao": 1, "nihao": 1}
+def test_case_and_single_spaces(spark):
+    df = spark.createDataFrame([("Oak  oak elm",), ("elm ash ",)], "value string")
+    assert {r.word: r.cnt for r in text.word_count(df).collect()} == {"Oak": 1, "oak": 1, "elm": 2, "ash": 1}
+    assert {r.word: r.cnt for r in text.word_count(df, "space").collect()} == {"Oak": 1, "": 1, "oak": 1, "elm": 2, "ash": 1}
+
+
+def test_pairs_read_back_with_line_marks_in_words(spark, scratch):
+    # Made-up words that hold characters which some readers take for line ends.
+    words = ["a\u0085b", "c\u2028d", "e\u2029f", "plain"]
+    spark.createDataFrame([(w, 2) for w in words], "word string, cnt bigint").createOrReplaceTempView("odd_words")
+    from quarry.sources.files import pair_text_sink
+    pair_text_sink(spark.table("odd_words"), f"{scratch}/odd")
+    assert sorted(tuple(r) for r in wc.read_pairs(spark, f"{scratch}/odd").collect()) == sorted((w, 2) for w in words)

@@ -162,8 +162,10 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Machine | None
     of_clean = np.bincount(places[~toxic[places[:, 0]], 1], minlength=len(letters))
     mark = (of_toxic / toxic.sum() - of_clean / (~toxic).sum()) / np.sqrt(of_toxic + of_clean + 3)
     first = np.argsort(-mark, kind="stable")[:LANDMARKS]
+    # Insults are met in several toxic texts and hardly in clean ones.
+    telling = (of_toxic >= 3) & (of_clean * toxic.sum() < 0.1 * of_toxic * (~toxic).sum())
     label = np.zeros(len(letters), bool)
-    label[first] = True
+    label[first] = telling[first]
     for landmarks in (first, None):
         if landmarks is None:  # once insults are known, only they are landmarks, and most words need no kernel
             found = np.flatnonzero(label) if label.any() else first
@@ -172,14 +174,15 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Machine | None
         kernel = machine.kernel(letters)
         speaks = np.flatnonzero(kernel.any(axis=1) | label)
         for _ in range(rounds):
-            machine.fit(kernel[speaks], label[speaks])
+            # The last row stands for all words that are like no landmark.
+            machine.fit(np.vstack([kernel[speaks], np.zeros_like(kernel[:1])]), np.append(label[speaks], False))
             margin = kernel @ (machine.map @ machine.weights).astype(np.float32) + machine.bias
             # The worst word of every toxic text is an insult; no word of a clean text is.
             order = np.lexsort((-margin[places[:, 1]], places[:, 0]))
             top = order[np.unique(places[order, 0], return_index=True)[1]]
             label = np.zeros(len(letters), bool)
             label[places[top[toxic[places[top, 0]]], 1]] = True
-            label &= of_clean * toxic.sum() < 0.1 * of_toxic * (~toxic).sum()
+            label &= telling
     score = worst(margin, places, len(toxic), machine.bias)
     cuts = np.unique(score)
     cuts = (cuts[1:] + cuts[:-1]) / 2 if len(cuts) > 1 else cuts

@@ -64,19 +64,23 @@ def with_roots(links: DataFrame) -> DataFrame:
     """``id``, ``parent``, ``root`` and ``depth`` of every reply.
 
     Each pass doubles the distance that a message sees towards its root, so the
-    passes grow with the logarithm of the longest reply chain.
+    passes grow with the logarithm of the longest reply chain. Messages that have
+    found their root take no part in later passes.
     """
-    seen = stored(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth")),
-                  "reply-links")
+    columns = ["id", "parent", "root", "depth"]
+    climbing = stored(links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth")),
+                      "reply-links")
+    settled = climbing.limit(0)
     while True:
-        above = seen.select(F.col("id").alias("above"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        joined = seen.join(above, F.col("root") == F.col("above"), "left")
+        above = settled.union(climbing).select(F.col("id").alias("above"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        joined = climbing.join(above, F.col("root") == F.col("above"), "left")
         moved = stored(joined.select("id", "parent", F.coalesce("next", "root").alias("root"),
                                      (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                                      F.col("next").isNotNull().alias("moved")), "reply-roots")
-        seen = moved.drop("moved")
-        if moved.filter("moved").isEmpty():
-            return seen
+        settled = settled.union(moved.filter("not moved").select(columns))
+        climbing = moved.filter("moved").select(columns)
+        if climbing.isEmpty():
+            return settled
 
 
 def rebuild_conversations(messages: DataFrame, channel: str = "channel", key: str = "message_id",

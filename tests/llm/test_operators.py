@@ -128,3 +128,9 @@ def test_toxicity():
 def test_language(docs):
     got = language.score_language(docs, training=F.lit(True)).collect()
     assert len(got) == docs.count() and all(r.n_known == r.n_tokens and r.score < 0 for r in got)
+
+
+def test_language_without_training_text(docs):
+    got = language.score_language(docs, training=F.lit(False)).collect()
+    assert len(got) == docs.count() and all((r.n_known, r.train_tokens) == (0, 0) and -np.inf < r.score < 0 for r in got)
+    assert language.score_language(docs.limit(0), training=F.lit(True)).count() == 0

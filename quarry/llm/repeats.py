@@ -7,7 +7,9 @@ are brought down to the one of the smallest document, and different ones are lai
 end to end in shards, whose suffix arrays show the strings that they share.
 
 A shard holds a bounded number of pieces. Where an anchor has more different pieces
-than that, its strings are dealt out singly, so they still meet their equals.
+than that, its strings are compared singly: the smallest document of each string is
+found by its digest, and joined to all others that hold it. So a passage may stand in
+any number of documents.
 """
 
 from __future__ import annotations
@@ -85,7 +87,10 @@ def _anchors(batches):
 
 
 def _pieces(batches):
-    """The text around the anchors of each document; single strings where an anchor has too many pieces."""
+    """The text around the anchors of each document.
+
+    Where an anchor has too many pieces, the digests of its single strings, without a key.
+    """
     for batch in batches:
         docs = batch.column(0).to_numpy()
         keys, owners, places, texts = [], [], [], []
@@ -100,8 +105,8 @@ def _pieces(batches):
                     if anchor["n"] <= SHARD:
                         found = [(anchor["anchor"], start, text[start:end])]
                     else:
-                        found = [(int.from_bytes(hashlib.blake2b(text[s:s + LENGTH], digest_size=7).digest(), "big"), s,
-                                  text[s:s + LENGTH]) for s in range(start, end - LENGTH + 1)]
+                        found = [(None, s, hashlib.blake2b(text[s:s + LENGTH], digest_size=16).digest())
+                                 for s in range(start, end - LENGTH + 1)]
                     for key, s, piece in found:
                         keys.append(key)
                         owners.append(docs[first + k])
@@ -143,6 +148,14 @@ def shared_strings(pieces: pd.DataFrame) -> pd.DataFrame:
         pd.DataFrame({"doc": [], "start": [], "end": []}, dtype="int64")
 
 
+def later_strings(strings: DataFrame) -> DataFrame:
+    """Spans (doc, start, end) of single strings (doc, place, text) that also stand in a smaller document."""
+    first = stored(strings.groupBy("text").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                   .filter("first < last").select("text", "first"), "first-strings")
+    return (strings.join(first, "text").filter("doc > first")
+            .select("doc", F.col("place").alias("start"), (F.col("place") + LENGTH).alias("end")))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc`` and its repeated spans, an array of (start, end), from documents (doc, text)."""
     found = documents.mapInArrow(_anchors, "doc bigint, place bigint, anchor bigint, piece bigint")
@@ -158,10 +171,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     open_ = met.filter("not late").groupBy("doc").agg(F.collect_list(F.struct("place", "anchor", "n")).alias("anchors"))
     pieces = stored(documents.join(open_, "doc").select("doc", "text", "anchors")
                     .mapInArrow(_pieces, "key bigint, doc bigint, place bigint, text binary"), "pieces")
-    shards = 1 + pieces.count() // SHARD
-    spans = (pieces.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)))
+    long = pieces.filter("key IS NOT NULL")
+    shards = 1 + long.count() // SHARD
+    spans = (long.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)))
              .applyInPandas(shared_strings, "doc bigint, start bigint, end bigint"))
-    return whole.union(spans).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    single = later_strings(pieces.filter("key IS NULL").select("doc", "place", "text"))
+    return whole.union(spans).union(single).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def removed_bytes(size: int, tag: int, spans: list[dict]) -> np.ndarray:

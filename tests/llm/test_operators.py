@@ -37,8 +37,7 @@ def test_near_duplicates(docs):
     assert got == {(r.doc_id, len(shingles(r.text, 4)), group.get(r.doc_id, r.doc_id)) for r in docs.collect()}
 
 
-def test_repeats(docs):
-    rows = [(r.doc_id if r.doc_id is not None else 1 << 62, (r.text or "").encode()) for r in docs.collect()]
+def without_repeats(rows):
     first = {}
     for i, b in rows:
         for k in range(len(b) - 49):
@@ -50,8 +49,28 @@ def test_repeats(docs):
             if first[b[k:k + 50]] < i:
                 gone[k:k + 50] = True
         want.append((len(b), int(gone.sum()), hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()))
+    return sorted(want)
+
+
+def test_repeats(docs):
+    rows = [(r.doc_id if r.doc_id is not None else 1 << 62, (r.text or "").encode()) for r in docs.collect()]
     got = repeats.remove_repeats(docs).select("n_bytes", "n_removed", "kept_sha256").collect()
-    assert sorted(map(tuple, got)) == sorted(want)
+    assert sorted(map(tuple, got)) == without_repeats(rows)
+
+
+def test_passage_of_very_many_documents(spark, monkeypatch):
+    own = lambda i, side: hashlib.sha256(f"{side}{i}".encode()).hexdigest()
+    rows = [(i, own(i, "a") + prose(6, 14) + own(i, "b")) for i in range(3 * repeats.SHARD)]
+    compare, most = repeats.shared_strings, 2 * repeats.SHARD
+
+    def bounded(pieces):
+        assert len(pieces) <= most
+        return compare(pieces)
+
+    monkeypatch.setattr(repeats, "shared_strings", bounded)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, got.select("n_bytes", "n_removed", "kept_sha256").collect())) == without_repeats(
+        [(i, t.encode()) for i, t in rows])
 
 
 def test_suffix_array():

@@ -1,15 +1,15 @@
 """Rebuild conversations from messages that quote each other.
 
 Mail and forum archives often lack reply headers, but replies carry the text
-they answer behind ``>`` marks. Quoted passages are normalised, hashed and
-joined to the messages that first wrote them; each message is linked to the
-message it answers, and every conversation is listed in reply order without the
-quotes. Only DataFrame operations are used.
+they answer behind ``>`` marks. Quoted texts are normalised, hashed and matched
+with whole messages, and line by line where only a part is quoted; each message is
+linked to the message it answers, and every conversation is listed in reply order
+without the quotes. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
@@ -29,34 +29,49 @@ def own_text(text: str) -> Column:
 
 
 def passages(messages: DataFrame, channel: str, key: str, text: str) -> DataFrame:
-    """One row per non-blank line: ``channel``, ``id``, quote ``level`` (0: own words), ``digest``, ``weight``.
+    """What each message says at each quote ``level`` (0: own words): ``channel``, ``id``, ``level``, ``whole``, ``digest``, ``weight``.
 
-    The digest covers the line without quote marks, lower-cased and with runs
-    of white space as one space. The weight is its length.
+    ``whole`` is 0 for a single line, 1 for all lines of the level, and 2 for these
+    together with the lines that they quote in turn. The digest covers lines without
+    quote marks, lower-cased and with runs of white space as one space; blank lines
+    are left out. The weight is the length.
     """
-    marks = F.regexp_extract("line", QUOTE_MARKS, 0)
-    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", QUOTE_MARKS, "")), r"\s+", " "))
-    return (messages.select(F.col(channel).alias("channel"), F.col(key).alias("id"), F.explode(_lines(text)).alias("line"))
-            .select("channel", "id", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"), plain.alias("plain"))
-            .filter(F.col("plain") != "")
-            .select("channel", "id", "level", F.xxhash64("plain", F.length("plain")).alias("digest"),
-                    F.length("plain").cast("bigint").alias("weight")))
+    level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), "[^>]", ""))
+    plain = lambda line: F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"\s+", " "))
+    lines = F.transform(_lines(text), lambda line: F.struct(level(line).alias("level"), plain(line).alias("plain")))
+    said = lambda at: F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == at), lambda x: x["plain"]), "\n")
+    levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
+    passage = lambda at, whole, words: F.struct(
+        at.alias("level"), F.lit(whole).alias("whole"), F.xxhash64(words, F.length(words), F.lit(whole)).alias("digest"),
+        F.length(words).cast("bigint").alias("weight"))
+    return (messages.select(F.col(channel).alias("channel"), F.col(key).alias("id"),
+                            F.filter(lines, lambda x: x["plain"] != "").alias("lines"))
+            .select("channel", "id", F.explode(F.concat(
+                F.transform("lines", lambda x: passage(x["level"], 0, x["plain"])),
+                F.transform(levels, lambda at: passage(at, 1, said(at))),
+                F.transform(levels, lambda at: passage(at, 2, F.concat_ws("\n\n", said(at), said(at + 1)))))).alias("passage"))
+            .select("channel", "id", "passage.*"))
 
 
 def reply_links(messages: DataFrame, channel: str, key: str, text: str) -> DataFrame:
     """``id`` and ``parent`` of every message that quotes an earlier message of its channel.
 
-    A passage belongs to the first message that wrote it. The parent is the
-    message that supplies most of the least nested quotation that is found; the
-    latest one among equals.
+    The parent is sought in the least nested quotation that is found. A message that
+    is quoted whole goes before one of which single lines are quoted, and lines that
+    few messages wrote before go before common ones, such as signatures. Of several
+    messages with the same words, the latest before the reply counts.
     """
-    lines = stored(passages(messages, channel, key, text).filter(F.col("id").isNotNull()), "quote-passages")
-    wrote = (lines.filter("level = 0").groupBy("channel", "digest").agg(F.min("id").alias("author")))
-    quoted = lines.filter("level > 0").groupBy("channel", "digest", "id", "level").agg(F.max("weight").alias("weight"))
-    same = quoted["channel"].eqNullSafe(wrote["channel"]) & (quoted["digest"] == wrote["digest"])
-    found = (quoted.join(wrote, same & (F.col("author") < F.col("id")))
-             .groupBy("id", "level", "author").agg(F.sum("weight").alias("weight")))
-    best = F.max_by("author", F.struct(-F.col("level"), "weight", "author"))
+    said = (passages(messages, channel, key, text).filter(F.col("id").isNotNull()).repartition("channel", "digest")
+            .groupBy("channel", "digest", "id", "level", "whole").agg(F.max("weight").alias("weight")))
+    # A message's quotes come before its own words, so that it never answers itself.
+    before = (Window.partitionBy("channel", "digest").orderBy("id", F.desc("level"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    wrote = F.when(F.col("level") == 0, F.col("id"))
+    found = (said.withColumn("author", F.last(wrote, ignorenulls=True).over(before))
+             .withColumn("writers", F.count(wrote).over(before)).filter("level > 0 AND author IS NOT NULL")
+             .groupBy("id", "level", "author")
+             .agg(F.max("whole").alias("whole"), F.min("writers").alias("writers"), F.sum(F.expr("1000 * weight DIV writers")).alias("weight")))
+    best = F.max_by("author", F.struct(-F.col("level"), "whole", -F.col("writers"), "weight", "author"))
     return found.groupBy("id").agg(best.alias("parent"))
 
 

@@ -105,6 +105,18 @@ def test_quotes(spark):
     assert got == {(1, 1, 1, None, "Who has the map?"), (2, 1, 2, 1, "I do."), (3, 1, 3, 2, "Thanks"), (4, 4, 1, None, "")}
 
 
+def test_quotes_with_shared_signature(spark):
+    # Made-up mail.
+    sign = "This message is meant for its readers only and may not be passed on."
+    mail = [(1, f"Lunch?\n{sign}", None), (2, f"Budget?\nIt is late.\n{sign}", None), (3, f"Keys?\n{sign}", None),
+            (4, f"> Budget?\n> It is late.\n> {sign}\nYes.\n{sign}", 2), (5, f"> Lunch?\n> {sign}\nYes.\n{sign}", 1),
+            (6, f"> Yes.\n> {sign}\n> > Budget?\n> > It is late.\n> > {sign}\nGood.", 4),
+            (7, f"> Budget?\n> {sign}\nNo.", 2)]
+    rows = spark.createDataFrame([(0, i, t) for i, t, _ in mail], "channel int, message_id int, text string")
+    got = {r.message_id: r.reply_to for r in quotes.rebuild_conversations(rows).collect()}
+    assert got == {i: parent for i, _, parent in mail}
+
+
 def test_arc_records():
     body = b"HTTP/1.0 200 OK\r\nA: b\r\n\r\nhello\n\nworld"
     about = b"2 0 x\nURL IP-address\n"

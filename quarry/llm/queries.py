@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, language, mixing, neardup, neighbours, quality, repeats, toxicity
+from quarry.llm import alignment, contamination, language, mixing, neardup, neighbours, quality, repeats, toxicity
+from quarry.llm.storage import stored
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,13 @@ def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes of each document that strings of earlier documents cover, and a digest of what remains."""
     return repeats.remove_repeats(_table(spark, base_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are in the corpus."""
+    groups = F.col("groups")
+    aligned = stored(alignment.align_tokens(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"), F.size("links").cast("bigint").alias("n_links"),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "alignment")
+    return alignment.weigh_links(aligned, alignment.link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -91,8 +91,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mixed(out)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """The words of a slice from ``text_slices``; ``word_bytes`` says which bytes words are made of."""
+def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> Words:
+    """The words of a slice from ``text_slices``; ``word_bytes`` says which bytes words are made of.
+
+    With ``CODES`` words are told apart by case, too.
+    """
     inside = word_bytes[data]
     n = len(data)
     after = np.zeros(n + 1, bool)  # the byte before belongs to the same row and is a word byte
@@ -105,4 +108,4 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     ends = np.flatnonzero(inside & ~before[1:]) + 1
     first = np.searchsorted(starts, offsets)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(span_hashes(data, starts, ends), starts, ends, rows, first)
+    return Words(span_hashes(data, starts, ends, codes), starts, ends, rows, first)

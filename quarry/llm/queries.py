@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import alignment, contamination, language, mixing, neardup, neighbours, quality, repeats, toxicity
+from quarry.llm import (alignment, contamination, decisions, language, mixing, neardup, neighbours, quality, repeats,
+                        toxicity)
 from quarry.llm.storage import stored
 
 
@@ -79,3 +80,9 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "alignment")
     return alignment.weigh_links(aligned, alignment.link_counts(aligned)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes fixed limits and the rules learnt from quality labels."""
+    judged, _ = decisions.judge_by_rules(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")

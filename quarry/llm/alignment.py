@@ -13,6 +13,7 @@ entries, whatever the corpus: their counts are small enough to reach every task.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from functools import lru_cache
@@ -165,7 +166,7 @@ def _slices(texts: list[str | None]):
 
 
 def align_tokens(documents: DataFrame, byte_path: str | None = None, piece_path: str | None = None,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
     """Each text in the tokens of a byte-level tokenizer (a) and a piece tokenizer (b), aligned.
 
     The paths must be readable on every executor; without them the files
@@ -176,6 +177,8 @@ def align_tokens(documents: DataFrame, byte_path: str | None = None, piece_path:
     Returns one row per document row: ``key``, ``n_a`` and ``n_b`` tokens, ``groups``
     (``a1,a2|b1;a3|b2,b3``: ids in order, groups apart by ``;``) and ``links``, one for
     each pair of tokens that end together, for ``link_counts`` and ``weigh_links``.
+    With ``digest``, ``groups`` is the SHA-256 of its text in lower-case hex, or still
+    empty; the text itself is about four times as long as the document.
 
     Null and empty texts have no tokens, nor have those that a tokenizer doesn't spell
     back byte for byte. Repeated rows are aligned alike; other columns are ignored.
@@ -190,6 +193,8 @@ def align_tokens(documents: DataFrame, byte_path: str | None = None, piece_path:
             done = 0
             for texts in _slices(batch.column(1).to_pylist()):
                 found = _align_slice(texts, *paths)
+                if digest:
+                    found["groups"] = [g and hashlib.sha256(g.encode()).hexdigest() for g in found["groups"]]
                 first = np.concatenate([[0], np.cumsum([len(x) for x in found["links"]])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)), pa.array(found["n_a"]), pa.array(found["n_b"]),

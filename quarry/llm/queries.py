@@ -74,12 +74,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how usual their links are in the corpus."""
-    groups = F.col("groups")
-    aligned = stored(alignment.align_tokens(_table(spark, base_dir, "documents")).select(
-        "doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"), F.size("links").cast("bigint").alias("n_links"),
-        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "alignment")
-    return alignment.weigh_links(aligned, alignment.link_counts(aligned)).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    aligned = stored(alignment.align_tokens(_table(spark, base_dir, "documents"), digest=True), "alignment")
+    n_links = F.size("links").cast("bigint")
+    weighed = alignment.weigh_links(aligned.withColumn("n_links", n_links), alignment.link_counts(aligned))
+    return weighed.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
 
 
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

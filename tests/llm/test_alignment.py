@@ -55,6 +55,8 @@ def test_alignment(spark):
     counts = Counter(pair for _, links in want.values() for pair in links)
     best = {b: max(n for (_, y), n in counts.items() if y == b) for _, b in counts}
     assert len(got) == len(TEXTS)
+    digests = {r.doc_id: r.groups for r in alignment.align_tokens(rows, digest=True).collect()}
+    assert digests == {i: r.groups and hashlib.sha256(r.groups.encode()).hexdigest() for i, r in got.items()}
     for i, (groups, links) in want.items():
         text = ";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups)
         r = got[i]

@@ -41,3 +41,18 @@ def is_present_key(c: Column | str) -> Column:
     """True unless the value is NULL, '' or exactly one space (the log-cleaning rule)."""
     c = _col(c)
     return c.isNotNull() & (c != "") & (c != " ")
+
+
+def day_number(ts: Column | str = "ts") -> Column:
+    """Days since 1970-01-01 of the date yyyyMMdd that ``ts`` starts with; NULL unless it is a real one."""
+    ts = _col(ts)
+    date = F.concat_ws("-", F.substring(ts, 1, 4), F.substring(ts, 5, 2), F.substring(ts, 7, 2))
+    return F.when(ts.rlike(r"\A[0-9]{8}"), F.unix_date(date.try_cast("date")))
+
+
+def epoch_seconds(ts: Column | str = "ts") -> Column:
+    """UTC seconds since 1970 of a time yyyyMMddHHmmss; NULL unless it is exactly that and real."""
+    ts = _col(ts)
+    hour, minute, second = (F.substring(ts, start, 2).cast("int") for start in (9, 11, 13))
+    time = F.when((hour < 24) & (minute < 60) & (second < 60), (hour * 60 + minute) * 60 + second)
+    return F.when(ts.rlike(r"\A[0-9]{14}\z"), day_number(ts).cast("bigint") * 86_400 + time)

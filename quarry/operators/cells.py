@@ -25,7 +25,7 @@ because a marker masks whatever its own time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.binary import escape_bytes
@@ -73,12 +73,21 @@ def _puts(m: DataFrame) -> DataFrame:
     return m.filter(_op("put")).select("seq", *COORD, "ts_ms", "value")
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+    """A join on ``keys`` in which NULL equals NULL; the keys of ``right`` are not returned."""
+    theirs = right.withColumnsRenamed({k: f"_its_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_its_{k}"))
+    return left.join(theirs, same, how).drop(*[f"_its_{k}" for k in keys])
+
+
 def version_keys(mutations: DataFrame) -> DataFrame:
     """Keys of every retained version: seq, row_key, family, qualifier, ts_ms (no values).
 
     Masking and the same-time tie-break run on keys only, so the joins and
     aggregations move small fixed-width rows; values are fetched once at the
-    end by ``seq``.
+    end by ``seq``. NULL equals NULL in coordinates.
     """
     m = mutations.select(*CELL_COLUMNS)
     puts = m.filter(_op("put")).select("seq", *COORD, "ts_ms")
@@ -86,14 +95,19 @@ def version_keys(mutations: DataFrame) -> DataFrame:
     column_cut = (m.filter(_op("delete_column")).groupBy(*COORD)
                   .agg(F.max("ts_ms").alias("_column_cut")))
     row_cut = m.filter(_op("delete_row")).groupBy("row_key").agg(F.max("ts_ms").alias("_row_cut"))
-    unmasked = (puts.join(masked_versions, list(COORD) + ["ts_ms"], "left_anti")
-                .join(column_cut, list(COORD), "left")
-                .join(row_cut, "row_key", "left")
-                .filter((F.col("_column_cut").isNull() | (F.col("ts_ms") > F.col("_column_cut")))
-                        & (F.col("_row_cut").isNull() | (F.col("ts_ms") > F.col("_row_cut")))))
+    unmasked = _null_safe(puts, masked_versions, (*COORD, "ts_ms"), "left_anti")
+    unmasked = _null_safe(_null_safe(unmasked, column_cut, COORD, "left"), row_cut, ("row_key",), "left")
+    unmasked = unmasked.filter((F.col("_column_cut").isNull() | (F.col("ts_ms") > F.col("_column_cut")))
+                               & (F.col("_row_cut").isNull() | (F.col("ts_ms") > F.col("_row_cut"))))
     return unmasked.groupBy(*COORD, "ts_ms").agg(F.max("seq").alias("seq"))
 
 
+def newest_keys(mutations: DataFrame) -> DataFrame:
+    """Keys of the newest version per coordinate: row_key, family, qualifier, ts_ms, seq."""
+    newest = version_keys(mutations).groupBy(*COORD).agg(F.max(F.struct("ts_ms", "seq")).alias("_newest"))
+    return newest.select(*COORD, "_newest.*")
+
+
 def _with_values(mutations: DataFrame, keys: DataFrame) -> DataFrame:
     """Put rows whose seq is among ``keys``: a semi-join on a unique, evenly spread key."""
     return _puts(mutations.select(*CELL_COLUMNS)).join(keys.select("seq"), "seq", "left_semi")
@@ -106,9 +120,7 @@ def versions(mutations: DataFrame) -> DataFrame:
 
 def latest(mutations: DataFrame) -> DataFrame:
     """Newest version per coordinate: row_key, family, qualifier, ts_ms, value."""
-    keys = version_keys(mutations)
-    newest_keys = keys.groupBy(*COORD).agg(F.max_by("seq", "ts_ms").alias("seq"))
-    return _with_values(mutations, newest_keys).select(*COORD, "ts_ms", "value")
+    return _with_values(mutations, newest_keys(mutations)).select(*COORD, "ts_ms", "value")
 
 
 def scan(mutations: DataFrame, **narrowing) -> DataFrame:
@@ -134,24 +146,20 @@ def get(mutations: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``requests``: request_id, row_key, family (NULL: all), qualifier (NULL: all
     of the family), ts_ms (NULL: newest). Row keys match exactly. One row per
-    (request, matched coordinate) with a value.
+    (request, matched coordinate) with a value. Visibility is resolved once, and
+    values are fetched for the versions that answer a request.
     """
-    wanted_rows = requests.select("row_key").distinct()
-    relevant = mutations.join(wanted_rows, "row_key", "left_semi")
-    ver = versions(relevant)
-    req = requests.select("request_id", F.col("row_key").alias("_rk"), F.col("family").alias("_fam"),
-                          F.col("qualifier").alias("_qual"), F.col("ts_ms").alias("_ts"))
-    newest = latest(relevant)
-    by_newest = (req.filter(F.col("_ts").isNull())
-                 .join(newest, F.col("_rk") == F.col("row_key"))
-                 .filter((F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
-                         & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier")))))
-    by_version = (req.filter(F.col("_ts").isNotNull())
-                  .join(ver, (F.col("_rk") == F.col("row_key")) & (F.col("_ts") == F.col("ts_ms")))
-                  .filter((F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
-                          & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier")))))
-    cols = ["request_id", *COORD, "ts_ms", "value"]
-    return by_newest.select(*cols).unionByName(by_version.select(*cols))
+    relevant = mutations.join(requests.select("row_key").distinct(), "row_key", "left_semi")
+    newest = F.col("ts_ms") == F.max("ts_ms").over(Window.partitionBy(*COORD))
+    found = version_keys(relevant).withColumn("_newest", newest)
+    asked = requests.select("request_id", "row_key", F.col("family").alias("_fam"), F.col("qualifier").alias("_qual"),
+                            F.col("ts_ms").alias("_ts"))
+    answers = asked.join(found, "row_key").filter(
+        (F.col("_fam").isNull() | (F.col("_fam") == F.col("family")))
+        & (F.col("_qual").isNull() | (F.col("_qual") == F.col("qualifier")))
+        & F.coalesce(F.col("_ts") == F.col("ts_ms"), F.col("_newest")))
+    values = _puts(relevant.select(*CELL_COLUMNS)).select("seq", "value")
+    return answers.join(values, "seq").select("request_id", *COORD, "ts_ms", "value")
 
 
 def get_rows(mutations: DataFrame, row_keys: list[str], family: str | None = None,
@@ -213,3 +221,24 @@ def row_deletes_from_requests(requests: DataFrame, base_seq: Column, ts_ms: int)
         F.lit(None).cast("string").alias("family"), F.lit(None).cast("string").alias("qualifier"),
         F.lit(ts_ms).cast("bigint").alias("ts_ms"), F.lit("delete_row").alias("op"),
         F.lit(None).cast("binary").alias("value"))
+
+
+def sync_delta(mutations: DataFrame, synced: int | None) -> DataFrame:
+    """What a replica must change that has applied all mutations with ``seq`` up to ``synced`` (None: none yet).
+
+    One row per coordinate whose newest visible value differs from the replica's:
+    ``change`` is 'set' with the new ts_ms and value, or 'remove' with NULLs. Only rows
+    of the table that later mutations touch are resolved, and values are read only for
+    coordinates whose winning mutation changed.
+    """
+    old = F.col("seq") <= synced if synced is not None else F.lit(False)
+    relevant = _null_safe(mutations.select(*CELL_COLUMNS), mutations.filter(~old).select("row_key").distinct(), ("row_key",), "left_semi")
+    before = newest_keys(relevant.filter(old)).select(*COORD, F.col("seq").alias("_before"), F.lit(None).cast("bigint").alias("_after"))
+    after = newest_keys(relevant).select(*COORD, F.lit(None).cast("bigint").alias("_before"), F.col("seq").alias("_after"))
+    winners = before.union(after).groupBy(*COORD).agg(F.max("_before").alias("_before"), F.max("_after").alias("_after"))
+    changed = winners.filter(~F.col("_before").eqNullSafe(F.col("_after")))
+    shown = _puts(relevant).select("seq", F.struct("ts_ms", "value").alias("_cell"))
+    states = (changed.join(shown.withColumnsRenamed({"seq": "_before", "_cell": "_old"}), "_before", "left")
+              .join(shown.withColumnsRenamed({"seq": "_after", "_cell": "_new"}), "_after", "left"))
+    return (states.filter(~F.col("_old").eqNullSafe(F.col("_new")))
+            .select(*COORD, F.when(F.col("_new").isNull(), "remove").otherwise("set").alias("change"), "_new.ts_ms", "_new.value"))

@@ -8,11 +8,12 @@ its 0-based position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import schemas
+from quarry.functions.values import strict_int
 
 
 def _bound(body: str, schema):
@@ -66,3 +67,36 @@ def flatten_slots(payloads: DataFrame, id_col: str = "payload_id", body: str = "
         F.substring(t, 6, 5).alias("month_day"), F.substring(t, 12, 5).alias("hour_minute"),
         F.col("s.main.temp_min").try_cast("int").alias("temp"),
         F.get(F.col("s.weather"), 0)["icon"].alias("icon"))
+
+
+TEMPERATURE_RANGE = r"\A(-?[0-9]+)/(-?[0-9]+)℃\z"
+
+
+def forecast_accuracy(payloads: DataFrame, place: str = "city", body: str = "body") -> DataFrame:
+    """Mean error of forecast low and high temperatures by days ahead: lead, forecasts, low_error, high_error.
+
+    The first element of a payload's ``future`` is today, when its current temperature
+    was observed; the later ones are forecasts. The smallest and largest observation
+    of a place and date are compared with every forecast for them. Readings
+    that are no whole numbers, or have no date, are left out.
+
+    Equal readings are counted before they meet, so a window holds as many rows as
+    there are different readings for one place and date.
+    """
+    parsed = payloads.select(F.col(place).alias("_place"), _bound(body, schemas.DAILY_PAYLOAD).alias("j"))
+    good = parsed.filter((F.col("j.error_code") == 0) & F.col("j.result").isNotNull())
+    days = good.select("_place", F.col("j.result.realtime.temperature").alias("_now"), F.posexplode("j.result.future").alias("lead", "_day"))
+    stated = lambda part: strict_int(F.regexp_extract("_day.temperature", TEMPERATURE_RANGE, part))
+    today = F.col("lead") == 0
+    readings = days.select("_place", F.col("_day.date").alias("_date"), "lead",
+                           F.when(today, strict_int("_now")).otherwise(stated(1)).alias("_low"),
+                           F.when(today, strict_int("_now")).otherwise(stated(2)).alias("_high"))
+    counted = readings.dropna(subset=["_date", "_low", "_high"]).groupBy("_place", "_date", "lead", "_low", "_high").count()
+    same_day = Window.partitionBy("_place", "_date")
+    judged = (counted.withColumn("_lowest", F.min(F.when(today, F.col("_low"))).over(same_day))
+              .withColumn("_highest", F.max(F.when(today, F.col("_high"))).over(same_day))
+              .filter(~today & F.col("_lowest").isNotNull()))
+    n = F.sum("count")
+    return judged.groupBy(F.col("lead").cast("int").alias("lead")).agg(
+        n.alias("forecasts"), (F.sum(F.abs(F.col("_low") - F.col("_lowest")) * F.col("count")) / n).alias("low_error"),
+        (F.sum(F.abs(F.col("_high") - F.col("_highest")) * F.col("count")) / n).alias("high_error"))

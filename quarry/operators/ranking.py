@@ -33,3 +33,23 @@ def with_global_position(df: DataFrame, order: list, name: str = "pos") -> DataF
     row_in_part = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     joined = tagged.join(F.broadcast(offsets), part == F.col("_part"))
     return joined.select(*df.columns, (F.col("_off") + row_in_part + 1).cast("bigint").alias(name))
+
+
+def nth_smallest(df: DataFrame, column: str, n: int, ranges: int = 4096) -> int | None:
+    """The ``n``-th smallest value (from 1) of a whole-number column, or None if there are fewer.
+
+    Values are counted in at most ``ranges`` ranges, then those of the range that holds
+    the answer in smaller ones, and so on: nothing is sorted, and only counts reach the driver.
+    """
+    low, high, total = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    if not 1 <= n <= total:
+        return None
+    while low < high:
+        width = (high - low) // ranges + 1
+        at = F.expr(f"(`{column}` - {low}) div {width}").alias("_range")
+        for r in df.filter(F.col(column).between(low, high)).groupBy(at).count().orderBy("_range").collect():
+            if n <= r["count"]:
+                low, high = low + r["_range"] * width, min(high, low + (r["_range"] + 1) * width - 1)
+                break
+            n -= r["count"]
+    return low

@@ -251,3 +251,14 @@ def search_log_report(clean: DataFrame, top_n: int = 10, needle: str = "www") ->
         F.count_if(F.col("uid").isNotNull() & (c > 2)).alias("heavy_users"),
         F.coalesce(F.sum("top"), F.lit(0)).cast("bigint").alias("top10_rank_clicks"),
         F.coalesce(F.sum("www"), F.lit(0)).cast("bigint").alias("www_queries"))
+
+
+def distinct_records(log: DataFrame, keys: tuple[str, ...] = ("ts", "uid", "keyword", "url"), first: str = "line_no",
+                     copies: str = "copies") -> DataFrame:
+    """One row per combination of ``keys`` (NULL equals NULL): its row with the smallest ``first``, and its number of rows.
+
+    All columns keep their values and order; ``copies`` is counted anew if it is there already.
+    """
+    rest = [c for c in log.columns if c not in (*keys, first, copies)]
+    kept = log.groupBy(*keys).agg(F.min(F.struct(first, *rest)).alias("_kept"), F.count(F.lit(1)).alias(copies))
+    return kept.select(*[c if c in keys else F.col(f"_kept.{c}").alias(c) for c in log.columns if c != copies], copies)

@@ -40,3 +40,18 @@ def ranked_word_count(lines: DataFrame, tokenizer: str = "space", value: str = "
     counts = word_count(lines, tokenizer, value)
     ranked = with_global_position(counts, [F.desc("cnt"), F.asc("word")])
     return ranked.select("pos", "word", "cnt")
+
+
+def term_weights(lines: DataFrame, tokenizer: str = "whitespace", document: str = "doc_id", value: str = "value") -> DataFrame:
+    """Words that characterise each document: ``document``, word, cnt, docs (that hold the word) and weight.
+
+    The weight is ``cnt * ln(number of documents / docs)``, so a word in every document
+    weighs 0. Documents without tokens count as documents. The number of documents is
+    counted for each word first and then joined, so a word in all of them meets in no single task.
+    """
+    words = lines.select(document, F.explode(TOKENIZERS[tokenizer](value)).alias("word"))
+    counts = words.groupBy(document, "word").agg(F.count(F.lit(1)).alias("cnt"))
+    # Reading cnt here, too, lets both sides of the join share one aggregation.
+    spread = counts.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("docs"))
+    everything = lines.agg(F.count_distinct(document).cast("double")).scalar()
+    return counts.join(spread, "word").select(document, "word", "cnt", "docs", (F.col("cnt") * F.ln(everything / F.col("docs"))).alias("weight"))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as ops
+from quarry.operators.ranking import nth_smallest
 from quarry.session import new_work_dir
-from quarry.sources.tables import drop_external_table, read_table, table_path
+from quarry.sources.exports import replace_folder
+from quarry.sources.tables import drop_external_table, publish_table, read_table, table_path
 
 NOW_MS = 1_706_486_400_000           # 2024-01-29 00:00 UTC, the export's clock
 LOOKBACK_MS = 259_200_000            # three days
@@ -61,9 +63,11 @@ p AS (SELECT * FROM m WHERE op = 'put'),
 v AS (
   SELECT p.* FROM p
   WHERE NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_version' AND d.row_key = p.row_key
-                    AND d.family = p.family AND d.qualifier = p.qualifier AND d.ts_ms = p.ts_ms)
+                    AND d.family IS NOT DISTINCT FROM p.family AND d.qualifier IS NOT DISTINCT FROM p.qualifier
+                    AND d.ts_ms = p.ts_ms)
     AND NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_column' AND d.row_key = p.row_key
-                    AND d.family = p.family AND d.qualifier = p.qualifier AND d.ts_ms >= p.ts_ms)
+                    AND d.family IS NOT DISTINCT FROM p.family AND d.qualifier IS NOT DISTINCT FROM p.qualifier
+                    AND d.ts_ms >= p.ts_ms)
     AND NOT EXISTS (SELECT 1 FROM m d WHERE d.op = 'delete_row' AND d.row_key = p.row_key AND d.ts_ms >= p.ts_ms)),
 ver AS (SELECT seq, row_key, family, qualifier, ts_ms, value FROM v
         QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, ts_ms ORDER BY seq DESC) = 1)
@@ -158,18 +162,14 @@ FROM latest WHERE family = 'cf1' GROUP BY row_key
 
 
 def _write_replacing(df: DataFrame, path: str) -> None:
-    """Write text lines to ``path``, replacing an earlier export there.
-
-    Callers pass export folders chosen by this run under the checkpoint folder,
-    so a replaced export is always one this job wrote.
-    """
-    df.select("line").write.mode("overwrite").text(path)
+    """Write text lines to ``path`` in place of an earlier export, which is moved aside."""
+    replace_folder(df.sparkSession, path, df.select("line").write.text)
 
 
-def cells_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Newest value of every cell exported as escaped text lines, replacing the target."""
+def cells_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Newest value of every cell as escaped text lines in ``target`` (default: a fresh folder), replacing an earlier export."""
     lines = ops.export_lines(ops.scan(_mutations(spark, base_dir)))
-    out = f"{new_work_dir(spark, 'cells-export')}/export"
+    out = target or f"{new_work_dir(spark, 'cells-export')}/export"
     _write_replacing(lines, out)
     return spark.read.format("text").load(out).withColumnRenamed("value", "line")
 
@@ -180,10 +180,10 @@ FROM latest
 """
 
 
-def cell_recent_keyword_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export job: every cf1:keyword version of the last three days as text lines."""
+def cell_recent_keyword_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Export job: every cf1:keyword version of the last three days as text lines in ``target``, replacing an earlier export."""
     v = ops.version_scan(_mutations(spark, base_dir), "cf1", "keyword", NOW_MS, LOOKBACK_MS)
-    out = f"{new_work_dir(spark, 'keyword-export')}/export"
+    out = target or f"{new_work_dir(spark, 'keyword-export')}/export"
     _write_replacing(ops.export_lines(v), out)
     return spark.read.format("text").load(out).withColumnRenamed("value", "line")
 
@@ -252,15 +252,7 @@ def compact(spark: SparkSession, table_name: str, mutations: DataFrame, new_loca
     """
     order = ["row_key", "family", "qualifier", "ts_ms"]
     survivors = ops.versions(mutations).withColumn("op", F.lit("put")).select(*ops.CELL_COLUMNS)
-    (survivors.repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("errorifexists").parquet(new_location))
-    loc = new_location.replace("'", "\\'")
-    if spark.catalog.tableExists(table_name):
-        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{loc}'")
-        spark.catalog.refreshTable(table_name)
-    else:
-        spark.catalog.createTable(table_name, path=new_location, source="parquet")
-    return spark.table(table_name)
+    return publish_table(survivors.repartitionByRange(*order).sortWithinPartitions(*order), new_location, table_name)
 
 
 def cell_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,3 +266,21 @@ def cell_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CELL_TABLE_COMPACTION_SQL = VERSIONS_SQL.format(m="SELECT * FROM cell_mutations") + "SELECT * FROM ver"
+
+
+def cell_sync_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a replica that has the first half of all mutations must set or remove to catch up."""
+    mutations = _mutations(spark, base_dir)
+    return ops.sync_delta(mutations, nth_smallest(mutations, "seq", mutations.count() // 2))
+
+
+_HALF_SQL = "SELECT * FROM cell_mutations QUALIFY row_number() OVER (ORDER BY seq) <= (SELECT count(*) // 2 FROM cell_mutations)"
+
+CELL_SYNC_DELTA_SQL = f"""
+WITH o AS ({NEWEST_SQL.format(m=_HALF_SQL)} SELECT * FROM latest),
+n AS ({NEWEST_SQL.format(m="SELECT * FROM cell_mutations")} SELECT * FROM latest)
+SELECT coalesce(n.row_key, o.row_key) AS row_key, coalesce(n.family, o.family) AS family,
+  coalesce(n.qualifier, o.qualifier) AS qualifier, CASE WHEN n.ts_ms IS NULL THEN 'remove' ELSE 'set' END AS change, n.ts_ms, n.value
+FROM o FULL OUTER JOIN n ON n.row_key = o.row_key AND n.family IS NOT DISTINCT FROM o.family AND n.qualifier IS NOT DISTINCT FROM o.qualifier
+WHERE n.ts_ms IS DISTINCT FROM o.ts_ms OR n.value IS DISTINCT FROM o.value
+"""

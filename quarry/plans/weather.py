@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import forecasts, snapshots
 from quarry.session import new_work_dir
-from quarry.sources.tables import drop_external_table, read_table
+from quarry.sources.tables import publish_table, read_table
 
 SNAPSHOT_TABLE = "weather.city_cache"
 
@@ -63,30 +63,15 @@ def snapshot_delete(spark: SparkSession, base_dir: str) -> DataFrame:
 SNAPSHOT_DELETE_SQL = "SELECT * FROM weather_cache WHERE city NOT IN (SELECT city FROM city_removals)"
 
 
-def publish_snapshot(spark: SparkSession, snapshot: DataFrame, location: str, table: str = SNAPSHOT_TABLE) -> DataFrame:
-    """Write ``snapshot`` to a new folder and switch ``table`` to it as one unit."""
-    snapshot.write.mode("errorifexists").parquet(location)
-    db = table.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    loc = location.replace("'", "\\'")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{loc}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=location, source="parquet")
-    return spark.table(table)
-
-
 def refresh_cache(spark: SparkSession, cache: DataFrame, fetches: DataFrame, work: str,
                   table: str = SNAPSHOT_TABLE) -> DataFrame:
     """Apply a fetch batch: write the shown payloads, then publish the new snapshot."""
     snapshots.fallback(fetches, cache).write.mode("errorifexists").parquet(f"{work}/shown")
-    return publish_snapshot(spark, snapshots.upsert(cache, fetches), f"{work}/snapshot", table)
+    return publish_table(snapshots.upsert(cache, fetches), f"{work}/snapshot", table)
 
 
 def weather_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole cache job over the stored snapshot and one fetch batch."""
-    drop_external_table(spark, SNAPSHOT_TABLE)
     return refresh_cache(spark, _cache(spark, base_dir), _fetches(spark, base_dir),
                          new_work_dir(spark, "weather-refresh"))
 
@@ -144,7 +129,6 @@ FROM e
 
 def cached_forecast_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the snapshot with the fetch batch, then flatten every stored payload."""
-    drop_external_table(spark, SNAPSHOT_TABLE)
     snap = refresh_cache(spark, _cache(spark, base_dir), _fetches(spark, base_dir),
                          new_work_dir(spark, "weather-days"))
     days = forecasts.flatten_daily(snap, id_col=None, body="content", key_col="city")
@@ -153,3 +137,28 @@ def cached_forecast_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CACHED_FORECAST_DAYS_SQL = DAILY_FLAT_SQL.format(
     key="city", body="content", source=f"({SNAPSHOT_UPSERT_SQL})", extra="", tail="")
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far forecast temperatures were from those observed later, by days ahead."""
+    return forecasts.forecast_accuracy(_fetches(spark, base_dir))
+
+
+FORECAST_ACCURACY_BY_LEAD_SQL = """
+WITH g AS (
+  SELECT city, body FROM weather_fetches
+  WHERE body IS NOT NULL AND json_valid(body) AND try_cast(json_extract(body, '$.error_code') AS BIGINT) = 0
+    AND json_type(json_extract(body, '$.result')) = 'OBJECT'),
+e AS (SELECT city, body, unnest(range(0, CAST(coalesce(json_array_length(body, '$.result.future'), 0) AS BIGINT))) AS lead FROM g),
+d AS (SELECT city, lead, json_extract_string(body, '$.result.future[' || lead || '].date') AS date,
+        json_extract_string(body, '$.result.future[' || lead || '].temperature') AS range,
+        json_extract_string(body, '$.result.realtime.temperature') AS now FROM e),
+o AS (SELECT city, date, min(CAST(now AS INTEGER)) AS low, max(CAST(now AS INTEGER)) AS high FROM d
+      WHERE lead = 0 AND regexp_full_match(now, '-?[0-9]+') GROUP BY city, date),
+f AS (SELECT city, date, lead, CAST(split_part(range, '/', 1) AS INTEGER) AS low,
+        CAST(replace(split_part(range, '/', 2), '℃', '') AS INTEGER) AS high FROM d
+      WHERE lead > 0 AND regexp_full_match(range, '-?[0-9]+/-?[0-9]+℃'))
+SELECT CAST(lead AS INTEGER) AS lead, CAST(count(*) AS BIGINT) AS forecasts,
+  avg(abs(f.low - o.low)) AS low_error, avg(abs(f.high - o.high)) AS high_error
+FROM f JOIN o ON o.city = f.city AND o.date = f.date GROUP BY lead
+"""

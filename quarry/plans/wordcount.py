@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text
 from quarry.session import new_work_dir
-from quarry.sources import files
+from quarry.sources import exports, files
 from quarry.sources.tables import read_or_empty, read_table
 
 USAGE = "usage: wordcount <input folder> <output folder>"
@@ -50,6 +50,20 @@ GROUP BY word
 """
 
 
+def document_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document, weighted down where many documents share them."""
+    return text.term_weights(_lines(spark, base_dir))
+
+
+DOCUMENT_TERM_WEIGHTS_SQL = """
+WITH c AS (SELECT doc_id, word, CAST(count(*) AS BIGINT) AS cnt
+           FROM (SELECT doc_id, unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS word FROM text_lines) GROUP BY ALL),
+d AS (SELECT word, CAST(count(*) AS BIGINT) AS docs FROM c GROUP BY word)
+SELECT doc_id, word, cnt, docs, cnt * ln((SELECT count(DISTINCT doc_id) FROM text_lines) / docs) AS weight
+FROM c JOIN d USING (word)
+"""
+
+
 def normalized_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of lower-cased ASCII word-character tokens."""
     return text.word_count(_lines(spark, base_dir), "normalized")
@@ -175,7 +189,7 @@ UNION ALL SELECT 'space', word, word || ' ' || CAST(cnt AS VARCHAR) FROM c
 def text_line_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land one file per document and read the folder back as one row per line."""
     work = new_work_dir(spark, "textscan")
-    land_documents(_lines(spark, base_dir), f"{work}/docs")
+    exports.write_documents(_lines(spark, base_dir), f"{work}/docs")
     return files.text_scan(spark, f"{work}/docs")
 
 
@@ -188,6 +202,20 @@ SELECT unnest(p[1:len(p) - 1]) AS value FROM x
 """
 
 
+def document_file_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Whole export job: every document as one named text file in ``target`` (default: a fresh folder), and their digests."""
+    target = target or f"{new_work_dir(spark, 'documents')}/export"
+    exports.write_documents(_lines(spark, base_dir), target)
+    return exports.file_digests(spark, target)
+
+
+# Files doc-<doc_id>.txt hold the document's values in order, each followed by LF.
+DOCUMENT_FILE_EXPORT_SQL = """
+SELECT 'doc-' || doc_id || '.txt' AS file_name, CAST(strlen(body) AS BIGINT) AS size, sha256(body) AS sha256
+FROM (SELECT doc_id, string_agg(value || chr(10), '' ORDER BY line_no) AS body FROM text_lines GROUP BY doc_id)
+"""
+
+
 def main(argv: list[str] | None = None) -> None:
     argv = sys.argv[1:] if argv is None else argv
     if len(argv) != 2:

@@ -79,3 +79,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parqu
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def publish_table(df: DataFrame, location: str, table: str) -> DataFrame:
+    """Write ``df`` to a new folder and switch the catalog table ``table`` to it as one unit.
+
+    Until then the table stays as it was; its earlier folder is left in place.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    if spark.catalog.tableExists(table):
+        quoted = location.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source="parquet")
+    return spark.table(table)

@@ -19,6 +19,7 @@ CASES = [
     (c.cells_delete, c.CELLS_DELETE_SQL),
     (c.cells_delete_rows, c.CELLS_DELETE_ROWS_SQL),
     (c.cell_table_compaction, c.CELL_TABLE_COMPACTION_SQL),
+    (c.cell_sync_delta, c.CELL_SYNC_DELTA_SQL),
 ]
 
 
@@ -86,3 +87,39 @@ def test_get_rows_by_key_column_and_version(spark):
     assert [bytes(r.value) for r in ops.get_rows(m, ["r"]).collect()] == [b"b"]
     assert [bytes(r.value) for r in ops.get_rows(m, ["r"], "cf1", "q", 10).collect()] == [b"a"]
     assert ops.get_rows(m, ["R", " r"]).count() == 0
+
+
+def test_null_coordinates_are_equal(spark):
+    rows = [(0, "r", None, "q", 10, "put", b"a"), (1, "r", None, "q", 20, "delete_column", None),
+            (2, "r", "cf1", None, 10, "put", b"b"), (3, "r", "cf1", None, 10, "delete_version", None),
+            (4, None, "cf1", "q", 10, "put", b"c"), (5, None, None, None, 10, "delete_row", None),
+            (6, "r", None, None, 10, "put", b"d"), (7, "r", None, None, 12, "put", b"e")]
+    m = spark.createDataFrame(rows, SCHEMA)
+    assert [tuple(r) for r in ops.scan(m).collect()] == [("r", None, None, 12, b"e")]
+
+
+def test_sync_delta_leads_from_the_old_state_to_the_new(spark, data_root):
+    from quarry.operators.ranking import nth_smallest
+    m = spark.read.parquet(f"{data_root}/odd/cell_mutations.parquet")
+    state = lambda df: {(r.row_key, r.family, r.qualifier): (r.ts_ms, r.value) for r in ops.scan(df).collect()}
+    seqs = sorted(r.seq for r in m.select("seq").collect())
+    for n in (0, 1, len(seqs) // 3, len(seqs)):
+        cut = nth_smallest(m, "seq", n)
+        assert cut == (seqs[n - 1] if n else None)
+        old = state(m.filter(m.seq <= cut)) if n else {}
+        for r in ops.sync_delta(m, cut).collect():
+            key = (r.row_key, r.family, r.qualifier)
+            if r.change == "set":
+                assert old.get(key) != (r.ts_ms, r.value)
+                old[key] = (r.ts_ms, r.value)
+            else:
+                assert (r.change, r.ts_ms, r.value) == ("remove", None, None)
+                del old[key]
+        assert old == state(m)
+
+
+def test_second_export_replaces_the_first(spark, sf_dir, data_root, scratch):
+    target = f"{scratch}/cells"
+    c.cells_export(spark, sf_dir, target)
+    second = c.cells_export(spark, f"{data_root}/odd", target)
+    assert sorted(second.collect()) == sorted(c.cells_export(spark, f"{data_root}/odd").collect())

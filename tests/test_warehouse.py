@@ -16,6 +16,7 @@ CASES = [
     (w.search_log_ingest, w.SEARCH_LOG_INGEST_SQL),
     (w.external_table_query, w.EXTERNAL_TABLE_QUERY_SQL),
     (w.partition_preview, w.PARTITION_PREVIEW_SQL),
+    (w.search_log_dedup, w.SEARCH_LOG_DEDUP_SQL),
     (r.keyword_top10_report, r.KEYWORD_TOP10_REPORT_SQL),
     (r.keyword_chart_series, r.KEYWORD_CHART_SERIES_SQL),
 ]
@@ -114,3 +115,13 @@ def test_clean_lines_leave_an_empty_quarantine(spark, scratch):
 def test_preview_without_filter_or_order(spark, sf_dir):
     table_df = w.search_log_partition_load(spark, sf_dir)
     assert w.preview(table_df).count() == 3
+
+
+def test_deduplicated_log_holds_no_more_copies(spark, data_root):
+    from quarry.operators import searchlog
+    log = spark.read.parquet(f"{data_root}/odd/query_log.parquet")
+    once = searchlog.distinct_records(log)
+    assert once.agg({"copies": "sum"}).first()[0] == log.count()
+    twice = searchlog.distinct_records(once)
+    assert twice.columns == once.columns and twice.filter("copies > 1").isEmpty()
+    assert sorted(twice.drop("copies").collect(), key=str) == sorted(once.drop("copies").collect(), key=str)

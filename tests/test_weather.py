@@ -14,6 +14,7 @@ CASES = [
     (wx.daily_forecast_flatten, wx.DAILY_FORECAST_FLATTEN_SQL),
     (wx.hourly_forecast_flatten, wx.HOURLY_FORECAST_FLATTEN_SQL),
     (wx.cached_forecast_days, wx.CACHED_FORECAST_DAYS_SQL),
+    (wx.forecast_accuracy_by_lead, wx.FORECAST_ACCURACY_BY_LEAD_SQL),
 ]
 
 
@@ -54,3 +55,31 @@ def test_flatten_edge_payloads(spark):
     df = spark.createDataFrame(rows, "payload_id long, body string")
     got = sorted(tuple(r) for r in forecasts.flatten_slots(df).collect())
     assert got == [(1, 0, "01-03", "06:00", -3, None), (1, 1, "01-03", "09:00", None, "01d")]
+
+
+def test_readers_see_the_old_snapshot_until_the_new_one_is_written(spark, scratch, monkeypatch):
+    cache = spark.createDataFrame([("A", "old")], "city string, content string")
+    fetches = spark.createDataFrame([(1, "A", 1, "new")], "fetch_id long, city string, fetched_ms long, body string")
+    table = "weather.readable_check"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    wx.refresh_cache(spark, cache, fetches.limit(0), f"{scratch}/a", table)
+    upsert, seen = snapshots.upsert, []
+    monkeypatch.setattr(snapshots, "upsert", lambda *a: (seen.append(spark.table(table).collect()), upsert(*a))[1])
+    wx.refresh_cache(spark, cache, fetches, f"{scratch}/b", table)
+    assert seen == [[("A", "old")]] and spark.table(table).collect() == [("A", "new")]
+
+
+def test_forecasts_meet_observations_of_their_date(spark):
+    import json
+
+    from quarry.operators import forecasts
+
+    def body(now, *days):
+        return json.dumps({"error_code": 0, "result": {"realtime": {"temperature": now}, "future": [
+            {"date": date, "temperature": span} for date, span in days]}})
+
+    # Made-up payloads. The third has no whole number for today, the fourth no date.
+    rows = [("A", body("5", ("d1", "0/9℃"), ("d2", "2/8℃"), ("d3", "1/4℃"))), ("A", body("3", ("d2", "0/0℃"))),
+            ("A", body("3.5", ("d3", "0/0℃"))), ("A", body("9", (None, "0/0℃"), (None, "1/1℃"))), ("A", body("-1", ("d2", "x"), ("d1", "1-2℃")))]
+    got = [tuple(r) for r in forecasts.forecast_accuracy(spark.createDataFrame(rows, "city string, body string")).collect()]
+    assert got == [(1, 1, 3.0, 5.0)]

@@ -17,6 +17,8 @@ CASES = [
     (wc.batch_word_count, wc.BATCH_WORD_COUNT_SQL),
     (wc.pair_text_sink, wc.PAIR_TEXT_SINK_SQL),
     (wc.text_line_scan, wc.TEXT_LINE_SCAN_SQL),
+    (wc.document_term_weights, wc.DOCUMENT_TERM_WEIGHTS_SQL),
+    (wc.document_file_export, wc.DOCUMENT_FILE_EXPORT_SQL),
 ]
 
 
@@ -90,3 +92,10 @@ def test_pairs_read_back_with_line_marks_in_words(spark, scratch):
     from quarry.sources.files import pair_text_sink
     pair_text_sink(spark.table("odd_words"), f"{scratch}/odd")
     assert sorted(tuple(r) for r in wc.read_pairs(spark, f"{scratch}/odd").collect()) == sorted((w, 2) for w in words)
+
+
+def test_term_weights_count_documents_without_tokens(spark):
+    import math
+    lines = spark.createDataFrame([(1, "a b a"), (1, "a"), (2, "a"), (3, " "), (3, "")], "doc_id bigint, value string")
+    got = {(r.doc_id, r.word): (r.cnt, r.docs, round(r.weight, 12)) for r in text.term_weights(lines).collect()}
+    assert got == {(1, "a"): (3, 2, round(3 * math.log(1.5), 12)), (1, "b"): (1, 1, round(math.log(3), 12)), (2, "a"): (1, 2, round(math.log(1.5), 12))}

@@ -1 +1 @@
-"""Structured Streaming: topic sources, batch-keyed sinks, keyed merges and the jobs."""
+"""Structured Streaming: topic sources, batch-keyed sinks and the jobs."""

@@ -1,12 +1,14 @@
 """Remove passages that already stand in an earlier document, with suffix arrays.
 
 Any two equal strings of ``LENGTH`` bytes hold the same anchor at the same place:
-the ``GRAM`` bytes in them with the smallest hash. Around each anchor lies all the
-text that such strings can cover. These pieces meet by their anchor; equal pieces
-are brought down to the one of the smallest document, and different ones are laid
-end to end in shards, whose suffix arrays show the strings that they share.
-
-A shard holds a bounded number of pieces. Where an anchor has more different pieces
+the first of the ``GRAM`` bytes in them with the smallest hash. Neighbouring strings
+with one anchor make a piece of text. Pieces meet by their anchor; equal ones are
+brought down to the one of the smallest document. Different ones may still share some
+strings. They are cut by how far their strings begin before the anchor, so that all
+strings of a part hold a longer gram in common; parts meet by that gram, are laid end
+to end in shards, and the shards' suffix arrays show the strings that they share.
+
+A shard holds a bounded number of parts. Where an anchor has more different pieces
 than that, its strings are compared singly: the smallest document of each string is
 found by its digest, and joined to all others that hold it. So a passage may stand in
 any number of documents.
@@ -15,6 +17,7 @@ any number of documents.
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,8 @@ from quarry.llm.words import _BASE, _BASE_INVERSE, CODES, _powers, mixed, text_s
 
 LENGTH = 50
 GRAM = 20
-SHARD = 5_000  # pieces
+SHARD = 5_000  # parts of pieces
+PART = 11  # strings of a part at most
 _REACH = LENGTH - GRAM  # bytes that a string can reach beyond its anchor
 _TAG = 40  # texts that share an id are told apart by a tag above this bit of their positions
 _LAST = (1 << 63) - 1
@@ -42,29 +46,42 @@ def _rolling(data: np.ndarray):
     return lambda start, end: mixed((sums[end] - sums[start]) * down[start])
 
 
-def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place in the row, hash and hash of the piece around it, for every anchor of a slice."""
-    n = len(data) - GRAM + 1
-    if n < _REACH + 1:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+class Pieces(NamedTuple):
+    """Runs of neighbouring strings with one anchor: row, first place in it, strings, anchor's distance, hashes."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    before: np.ndarray  # bytes from the first string's start to the anchor
+    anchors: np.ndarray
+    hashes: np.ndarray
+
+
+def find_pieces(data: np.ndarray, offsets: np.ndarray) -> Pieces:
+    """The pieces of a slice; each string of ``LENGTH`` bytes within a row is in one of them."""
+    n = len(data) - LENGTH + 1
+    if n < 1:
+        return Pieces(*[np.empty(0, np.int64)] * 4, *[np.empty(0, np.uint64)] * 2)
     string = _rolling(data)
-    at = np.arange(n)
+    at = np.arange(n + _REACH)
     grams = string(at, at + GRAM)
-    least, width = grams, 1  # smallest hash of growing runs of neighbours
-    while 2 * width <= _REACH + 1:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    rest = _REACH + 1 - width
-    least = np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
+    least, anchor, width = grams, at, 1  # the smallest hash in growing runs of neighbours, and where it is first
+    while width <= _REACH:
+        step = min(width, _REACH + 1 - width)
+        left = least[:-step] <= least[step:]
+        least, anchor = np.where(left, least[:-step], least[step:]), np.where(left, anchor[:-step], anchor[step:])
+        width += step
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    whole = row[:len(least)] == row[LENGTH - 1:LENGTH - 1 + len(least)]  # strings that end in the row where they start
-    chosen = np.zeros(n, bool)
-    for shift in range(_REACH + 1):
-        chosen[shift:shift + len(least)] |= whole & (grams[shift:shift + len(least)] == least)
-    at = np.flatnonzero(chosen)
-    row = row[at]
-    start = np.maximum(at - _REACH, offsets[row])
-    end = np.minimum(at + LENGTH, offsets[row + 1])
-    return row, at - offsets[row], grams[at], mixed(string(start, end) + (at - start).astype(np.uint64))
+    start = np.flatnonzero(row[:n] == row[LENGTH - 1:])
+    anchor = anchor[start]
+    new = np.ones(len(start), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (row[start[1:]] != row[start[:-1]])
+    first = np.flatnonzero(new)
+    counts = np.diff(np.append(first, len(start)))
+    begin, anchor = start[first], anchor[first]
+    before = anchor - begin
+    return Pieces(row[begin], begin - offsets[row[begin]], counts, before, grams[anchor],
+                  mixed(string(begin, begin + counts - 1 + LENGTH) + before.astype(np.uint64)))
 
 
 def _tag(text: np.ndarray) -> int:
@@ -80,72 +97,101 @@ def _anchors(batches):
     for batch in batches:
         docs = batch.column(0).to_numpy()
         for first, data, offsets, tags in _slices(batch.column(1)):
-            row, place, gram, piece = find_anchors(data, offsets)
+            found = find_pieces(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[row + first]), pa.array(place + tags[row]), pa.array(gram.view(np.int64)),
-                 pa.array(piece.view(np.int64))], ["doc", "place", "anchor", "piece"])
+                [pa.array(docs[found.rows + first]), pa.array(found.places + tags[found.rows]), pa.array(found.anchors.view(np.int64)),
+                 pa.array(found.hashes.view(np.int64)), pa.array((found.before * 32 + found.counts - 1).astype(np.int16))],
+                ["doc", "place", "anchor", "piece", "shape"])
 
 
-def _pieces(batches):
-    """The text around the anchors of each document.
+def _parts(text: bytes, start: int, before: int, count: int, single: bool):
+    """Parts of a piece: the gram that all strings of a part share, the part's place and its text.
 
-    Where an anchor has too many pieces, the digests of its single strings, without a key.
+    With ``single`` each string is a part, without a gram, and given as a digest.
     """
+    if single:
+        for s in range(start, start + count):
+            yield None, s, hashlib.blake2b(text[s:s + LENGTH], digest_size=16).digest()
+        return
+    anchor = start + before
+    for far in range(PART - 1, _REACH + PART, PART):  # strings that begin up to ``far`` bytes before the anchor
+        a, b = max(start, anchor - far), min(start + count - 1, anchor - far + PART - 1)
+        if a <= b:
+            gram = text[anchor - far + PART - 1:anchor - far + LENGTH]
+            yield int.from_bytes(hashlib.blake2b(gram, digest_size=8).digest(), "big", signed=True), a, text[a:b + LENGTH]
+
+
+def _pieces(batches):
+    """Parts of each document's open pieces; a part that a text repeats comes once, with all its places."""
     for batch in batches:
         docs = batch.column(0).to_numpy()
-        keys, owners, places, texts = [], [], [], []
         for first, data, offsets, tags in _slices(batch.column(1)):
+            keys, owners, places, texts = [], [], [], []
             for k, tag in enumerate(tags):
                 text = data[offsets[k]:offsets[k + 1]].tobytes()
-                for anchor in batch.column(2)[first + k].as_py():
-                    if anchor["place"] >> _TAG << _TAG != tag:
-                        continue
-                    at = anchor["place"] - tag
-                    start, end = max(0, at - _REACH), min(len(text), at + LENGTH)
-                    if anchor["n"] <= SHARD:
-                        found = [(anchor["anchor"], start, text[start:end])]
-                    else:
-                        found = [(None, s, hashlib.blake2b(text[s:s + LENGTH], digest_size=16).digest())
-                                 for s in range(start, end - LENGTH + 1)]
-                    for key, s, piece in found:
-                        keys.append(key)
-                        owners.append(docs[first + k])
-                        places.append(s + tag)
-                        texts.append(piece)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(owners, pa.int64()), pa.array(places, pa.int64()),
-             pa.array(texts, pa.binary())], ["key", "doc", "place", "text"])
-
-
-def shared_strings(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Spans (doc, start, end) of strings of ``LENGTH`` bytes that also stand in a piece of a smaller document."""
-    sizes = pieces["text"].str.len().to_numpy()
-    text = np.frombuffer(b"".join(pieces["text"]), np.uint8).astype(np.int64) + 1
-    first = np.cumsum(sizes) - sizes
-    piece = np.repeat(np.arange(len(sizes)), sizes)
-    joined = np.zeros(len(text) + len(sizes), np.int64)  # a 0 ends each piece
-    joined[np.arange(len(text)) + piece] = text
-    order = suffix_array(joined)
-    prefix = common_prefixes(joined, order, LENGTH)
-    starts = first + np.arange(len(sizes))
-    owner = np.searchsorted(starts, order, "right") - 1
+                found: dict[tuple, list[int]] = {}
+                for piece in batch.column(2)[first + k].as_py():
+                    if piece["place"] >> _TAG << _TAG == tag:
+                        before, more = divmod(piece["shape"], 32)
+                        for gram, at, part in _parts(text, piece["place"] - int(tag), before, more + 1, piece["n"] > SHARD):
+                            found.setdefault((gram, part), []).append(at + int(tag))
+                for (gram, part), at in found.items():
+                    keys.append(gram)
+                    owners.append(docs[first + k])
+                    places.append(at)
+                    texts.append(part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(owners, pa.int64()), pa.array(places, pa.list_(pa.int64())),
+                 pa.array(texts, pa.binary())], ["key", "doc", "places", "text"])
+
+
+_NO_SPANS = pd.DataFrame({"doc": [], "start": [], "end": []}, dtype="int64")
+
+
+def _met(parts: pd.DataFrame) -> pd.DataFrame:
+    """Parts whose gram also stands in another document."""
+    _, key = np.unique(parts["key"].to_numpy(), return_inverse=True)
+    docs = parts["doc"].to_numpy()
+    low, high = np.full(len(docs), _LAST), np.full(len(docs), -_LAST)
+    np.minimum.at(low, key, docs)
+    np.maximum.at(high, key, docs)
+    return parts[(low < high)[key]]
+
+
+def shared_strings(parts: pd.DataFrame) -> pd.DataFrame:
+    """Spans (doc, start, end) of strings of ``LENGTH`` bytes that also stand in a part of a smaller document."""
+    parts = _met(parts)
+    if not len(parts):
+        return _NO_SPANS
+    sizes = parts["text"].str.len().to_numpy()
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    data = np.frombuffer(b"\0".join(parts["text"]) + b"\0", np.uint8)
+    text = data.astype(np.int64) + 1
+    text[starts + sizes] = 0  # ends each part
+    order = suffix_array(text)
+    owner = np.repeat(np.arange(len(sizes)), sizes + 1)[order]
     fits = order + LENGTH <= starts[owner] + sizes[owner]
-    order, owner, chained = order[fits], owner[fits], prefix[order[fits]] >= LENGTH
-    if not len(order):
-        return pd.DataFrame({"doc": [], "start": [], "end": []}, dtype="int64")
-    docs = pieces["doc"].to_numpy()[owner]
-    runs = np.flatnonzero(~chained | (np.arange(len(order)) == 0))
+    order, owner = order[fits], owner[fits]
+    runs = np.flatnonzero(np.append(True, common_prefixes(data, order, LENGTH)[order[1:]] < LENGTH))
+    docs = parts["doc"].to_numpy()[owner]
     least = np.repeat(np.minimum.reduceat(docs, runs), np.diff(np.append(runs, len(order))))
     late = np.flatnonzero(docs > least)
-    start = pieces["place"].to_numpy()[owner[late]] + order[late] - starts[owner[late]]
-    by = np.lexsort((start, docs[late]))
-    doc, start = docs[late][by], start[by]
+    if not len(late):
+        return _NO_SPANS
+    # A part stands at all its places.
+    own, inside = owner[late], order[late] - starts[owner[late]]
+    times = parts["places"].str.len().to_numpy()
+    first = np.cumsum(times) - times
+    repeat = np.repeat(np.arange(len(late)), times[own])
+    nth = np.arange(len(repeat)) - np.repeat(np.cumsum(times[own]) - times[own], times[own])
+    start = np.concatenate(parts["places"].to_numpy())[first[own[repeat]] + nth] + inside[repeat]
+    doc = docs[late][repeat]
+    by = np.lexsort((start, doc))
+    doc, start = doc[by], start[by]
     new = np.ones(len(by), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH)
     begins = np.flatnonzero(new)
-    ends = np.append(begins[1:], len(by)) - 1
-    return pd.DataFrame({"doc": doc[begins], "start": start[begins], "end": start[ends] + LENGTH}) if len(by) else \
-        pd.DataFrame({"doc": [], "start": [], "end": []}, dtype="int64")
+    return pd.DataFrame({"doc": doc[begins], "start": start[begins], "end": start[np.append(begins[1:], len(by)) - 1] + LENGTH})
 
 
 def later_strings(strings: DataFrame) -> DataFrame:
@@ -158,24 +204,24 @@ def later_strings(strings: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc`` and its repeated spans, an array of (start, end), from documents (doc, text)."""
-    found = documents.mapInArrow(_anchors, "doc bigint, place bigint, anchor bigint, piece bigint")
+    found = documents.mapInArrow(_anchors, "doc bigint, place bigint, anchor bigint, piece bigint, shape smallint")
     equal, near = Window.partitionBy("anchor", "piece"), Window.partitionBy("anchor")
     met = (found.repartition("anchor")
            .withColumn("first", F.min("doc").over(equal))
            .withColumn("low", F.min("piece").over(near)).withColumn("high", F.max("piece").over(near))
            .withColumn("n", F.count(F.when(F.col("doc") == F.col("first"), 1)).over(near)))
     met = stored(met.filter("doc > first or low != high")
-                 .select("doc", "place", "anchor", "n", (F.col("doc") > F.col("first")).alias("late")), "anchors")
-    whole = met.filter("late").select("doc", (F.col("place") - _REACH).alias("start"), (F.col("place") + LENGTH).alias("end"))
+                 .select("doc", "place", "shape", "n", (F.col("doc") > F.col("first")).alias("late")), "anchors")
+    whole = met.filter("late").select("doc", F.col("place").alias("start"), (F.col("place") + F.col("shape") % 32 + LENGTH).alias("end"))
 
-    open_ = met.filter("not late").groupBy("doc").agg(F.collect_list(F.struct("place", "anchor", "n")).alias("anchors"))
+    open_ = met.filter("not late").groupBy("doc").agg(F.collect_list(F.struct("place", "shape", "n")).alias("anchors"))
     pieces = stored(documents.join(open_, "doc").select("doc", "text", "anchors")
-                    .mapInArrow(_pieces, "key bigint, doc bigint, place bigint, text binary"), "pieces")
+                    .mapInArrow(_pieces, "key bigint, doc bigint, places array<bigint>, text binary"), "pieces")
     long = pieces.filter("key IS NOT NULL")
     shards = 1 + long.count() // SHARD
     spans = (long.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)))
              .applyInPandas(shared_strings, "doc bigint, start bigint, end bigint"))
-    single = later_strings(pieces.filter("key IS NULL").select("doc", "place", "text"))
+    single = later_strings(pieces.filter("key IS NULL").select("doc", F.explode("places").alias("place"), "text"))
     return whole.union(spans).union(single).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

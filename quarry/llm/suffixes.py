@@ -108,14 +108,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, leftmost[_ranked(names)])[1:]
 
 
-def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix, by its start, the symbols it shares with the suffix before it in order, up to ``most``."""
-    shared = np.zeros(len(text), np.int64)
+def common_prefixes(data: np.ndarray, suffixes: np.ndarray, most: int) -> np.ndarray:
+    """For each suffix, by its start, the bytes it shares with the one before it in order, up to ``most``.
+
+    Eight bytes are compared at a time: the lowest bit in which they differ tells how many are equal.
+    """
+    padded = np.concatenate([data, np.zeros(most + 8, np.uint8)])
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    shared = np.zeros(len(data), np.int64)
     here, before = suffixes[1:], suffixes[:-1]
-    for offset in range(most):
-        inside = (here + offset < len(text)) & (before + offset < len(text))
-        here, before = here[inside], before[inside]
-        equal = text[here + offset] == text[before + offset]
-        here, before = here[equal], before[equal]
-        shared[here] += 1
-    return shared
+    for offset in range(0, most, 8):
+        differs = eight[here + offset] ^ eight[before + offset]
+        lowest = differs & (~differs + np.uint64(1))
+        shared[here] += np.where(differs == 0, 8, np.log2(np.maximum(lowest, 1)).astype(np.int64) // 8)
+        here, before = here[differs == 0], before[differs == 0]
+    return np.minimum(shared, most)

@@ -165,3 +165,14 @@ def test_language_without_training_text(docs):
     got = language.score_language(docs, training=F.lit(False)).collect()
     assert len(got) == docs.count() and all((r.n_known, r.train_tokens) == (0, 0) and -np.inf < r.score < 0 for r in got)
     assert language.score_language(docs.limit(0), training=F.lit(True)).count() == 0
+
+
+def test_common_prefixes():
+    random = np.random.default_rng(6)
+    data = random.integers(0, 2, 300, dtype=np.uint8) * np.uint8(255)
+    order = suffixes.suffix_array(data.astype(np.int64))
+    shared = suffixes.common_prefixes(data[:-40], order[order < 260], 13)
+    text = data[:-40].tobytes() + bytes(40)
+    for before, here in zip(order[order < 260], order[order < 260][1:]):
+        same = next((k for k in range(13) if text[before + k] != text[here + k]), 13)
+        assert shared[here] == same

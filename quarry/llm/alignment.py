@@ -32,6 +32,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 SLICE = 1 << 18  # characters aligned at once, or one longer text
 _PAIR = 32  # a pair is its first id above this bit and its second below
 _LINKS = "links array<bigint>"
+_ROWS = 200  # whose links are counted at once
 
 
 class Tokens(NamedTuple):
@@ -217,8 +218,9 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     def count(batches):
         pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            new = batch.column(0).flatten().to_numpy()
-            pairs, counts = _merged(np.concatenate([pairs, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+            for k in range(0, len(batch), _ROWS):
+                new = batch.column(0).slice(k, _ROWS).flatten().to_numpy()
+                pairs, counts = _merged(np.concatenate([pairs, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
 
     found = aligned.select("links").mapInArrow(count, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
@@ -242,16 +244,18 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     np.maximum.at(highest, second, count)
     shared = aligned.sparkSession.sparkContext.broadcast((np.append(pair, -1), np.append(count, 0), np.append(count == highest[second], False)))
 
-    @F.arrow_udf("n_best bigint, count_sum bigint")
-    def weigh(links: pa.Array) -> pa.Array:
+    def sums(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pairs, counted, best = shared.value
         own = links.flatten().to_numpy()
         at = np.searchsorted(pairs[:-1], own)
         at = np.where(pairs[at] == own, at, len(pairs) - 1)
-        row = np.repeat(np.arange(len(links)), links.value_lengths().fill_null(0).to_numpy())
-        sums = [np.bincount(row, best[at], len(links)), np.zeros(len(links), np.int64)]
-        np.add.at(sums[1], row, counted[at])
-        return pa.StructArray.from_arrays([pa.array(s.astype(np.int64)) for s in sums], ["n_best", "count_sum"])
+        upto = np.concatenate([[0], np.cumsum(links.value_lengths().fill_null(0).to_numpy())])
+        return tuple(np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[upto]) for x in (best, counted))
+
+    @F.arrow_udf("n_best bigint, count_sum bigint")
+    def weigh(links: pa.Array) -> pa.Array:
+        parts = [sums(links.slice(k, _ROWS)) for k in range(0, len(links), _ROWS)] or [(np.empty(0, np.int64),) * 2]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], ["n_best", "count_sum"])
 
     weighed = aligned.withColumn("_weighed", weigh("links"))
     return weighed.select(*[c for c in aligned.columns if c != "links"], "_weighed.n_best", "_weighed.count_sum")

@@ -87,12 +87,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """Rows (id, v) whose vector has a direction and the commonest length."""
+def usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
+    """Rows (id, v) whose vector has a direction and the length ``width``, or else the commonest one."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = vectors.filter(F.col("id").isNotNull() & F.forall("v", number) & F.exists("v", lambda x: x != 0))
-    width = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("v") == (width.n if width else 0))
+    if width is None:
+        usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        width = usual.n if usual else 0
+    return rows.filter(F.size("v") == width)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id",
@@ -103,12 +105,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     cosine); ties go to the smaller id. A row is never its own neighbour.
 
     Rows without an id, and vectors that are null, zero, of another length than
-    most, or hold a null or non-finite number take no part. Equal vectors are
+    most of ``vectors``, or hold a null or non-finite number take no part. Equal vectors are
     searched once, so any number of copies costs no more. Other columns are
     ignored.
     """
     rows = stored(usable(vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v"))), "vectors")
-    asked = usable(queries.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v"))).distinct()
     spark = vectors.sparkSession
     result = "query_id bigint, rank int, vec_id bigint, score double"
     # No more than k copies of a vector, and the query itself, can be among the nearest.
@@ -121,6 +122,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     share = min(1.0, SAMPLE / n)
     sample = distinct.filter(F.pmod(F.xxhash64("v"), F.lit(1 << 30)) <= int(share * (1 << 30))).select("v").toArrow()["v"]
     width = len(distinct.first().v)
+    asked = usable(queries.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v")), width).distinct()
     fitted = unit(_matrix(pa.concat_arrays(sample.chunks), width)) if len(sample) else np.zeros((0, width))
     levels = int(np.clip(np.round(np.log2(max(1, n / LEAF))), 0, MOST_LEVELS))
     forest = spark.sparkContext.broadcast(Forest(fitted, levels))

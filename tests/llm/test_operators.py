@@ -136,6 +136,9 @@ def test_neighbours(spark):
     unit = neighbours.unit(np.array(vectors))
     assert [r.vec_id for r in got] == [64, *(np.argsort(-(unit @ unit[0]))[1:5])]
     assert neighbours.nearest_neighbours(rows.limit(0), rows).count() == 0
+    others = spark.createDataFrame([(100 + i, [1.0, float(i)]) for i in range(5)], "vec_id bigint, embedding array<double>")
+    mixed = neighbours.nearest_neighbours(rows, others.union(rows.filter("vec_id = 0")), k=5).collect()
+    assert {r.query_id for r in mixed} == {0} and len(mixed) == 5
 
 
 def test_quality(spark, docs):

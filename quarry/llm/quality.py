@@ -27,6 +27,7 @@ RULES = {
 }
 GOOD = 0.8
 EXPECTED = np.array([[0.35, 0.65], [0.005, 0.995]])  # votes bad and good on bad documents, then on good ones
+PRIOR = 20  # documents that the expectation weighs as much as, whatever the size of the corpus
 FEATURES = 1 << 12
 SAMPLE = 4_000  # documents that the scorer is fitted on
 SAMPLE_BYTES = 20_000  # the longest text among them
@@ -95,9 +96,9 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
     Returns the probability of each rule's bad and good vote, given bad and good
     documents (rule, class, vote), and the posterior probability of good for each
-    pattern. Every rule starts from, and is drawn towards, ``EXPECTED``: bad text
-    is bad in few ways at a time, so most rules still vote good on it. A rule's
-    silence tells nothing.
+    pattern. Every rule starts from ``EXPECTED``: bad text is bad in few ways at a
+    time, so most rules still vote good on it. From there the corpus decides; the
+    expectation counts as ``PRIOR`` documents more. A rule's silence tells nothing.
     """
     n_rules, total = patterns.shape[1], counts.sum()
     chances = np.tile(EXPECTED, (n_rules, 1, 1))
@@ -109,10 +110,10 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
             odds += ratio[patterns[:, r]]
         posterior = 1 / (1 + np.exp(-odds))
         weights = np.stack([1 - posterior, posterior]) * counts
-        good = np.clip((weights[1].sum() + GOOD * total) / max(2 * total, 1), 0.01, 0.99)
+        good = np.clip((weights[1].sum() + GOOD * PRIOR) / (total + PRIOR), 0.01, 0.99)
         for r in range(n_rules):
             seen = np.stack([weights[:, patterns[:, r] == vote].sum(axis=1) for vote in (0, 1)], axis=1)
-            drawn = seen + EXPECTED * (total * np.array([[1 - GOOD], [GOOD]]) + 1)
+            drawn = seen + EXPECTED * PRIOR
             chances[r] = drawn / drawn.sum(axis=1, keepdims=True)
     return chances, posterior
 

@@ -147,6 +147,17 @@ def test_quality(spark, docs):
     assert not any(got[i] for i, *_ in junk) and got[5] and got[6] and got[7]
 
 
+def test_rule_accuracies():
+    random = np.random.default_rng(8)
+    good = random.random(20_000) < 0.7
+    accuracy = np.array([0.9, 0.9, 0.9, 0.9, 0.5, 0.5])
+    votes = np.where(random.random((len(good), 6)) < accuracy, good[:, None], ~good[:, None]).astype(int)
+    patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    chances, posterior = quality.estimate_accuracies(patterns, counts)
+    assert np.abs(chances[:, [0, 1], [0, 1]] - accuracy[:, None]).max() < 0.05
+    assert ((posterior[which.ravel()] >= 0.5) == good).mean() > 0.975
+
+
 def test_toxicity():
     # Made-up insult: "grubble" marks the toxic texts.
     texts = [prose(i, 40) + (" you grubble" if i % 4 == 0 else "") for i in range(200)]

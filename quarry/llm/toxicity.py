@@ -2,7 +2,8 @@
 
 Insults are inflected, and letters are put between theirs, so words are compared
 by the letter triples they share as subsequences: gaps inside a triple lower its
-weight. A Nyström map turns the kernel to a few landmark words into features for a
+weight. Insults spelled letter by letter, or with a letter in every gap, are read as
+words as well. A Nyström map turns the kernel to a few landmark words into features for a
 linear machine. A text is as toxic as its worst word. Labels belong to whole
 texts: the machine is first taught the words that mark toxic samples, then in
 turn the worst word of each toxic sample against the worst of the clean ones.
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import BETWEEN_SPACES, find_words, text_slices
+from quarry.llm.words import BETWEEN_SPACES, Words, find_words, span_hashes, text_slices
 
 GAP = 0.6  # weight of a triple for each byte between its letters
 #: The letters of a triple lie at 0 and these distances.
@@ -23,6 +24,7 @@ TRIPLES = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 LANDMARKS = 160
 LEAST = 0.4  # weaker similarities count as none
 WORD = 32  # bytes; longer words are compared piece by piece
+SPREAD = 7  # letters of the shortest word that may have one put into every gap
 SAMPLE = 2_000  # labelled documents of each class that the machine is fitted on
 SAMPLE_BYTES = 20_000  # the longest text among them
 
@@ -34,15 +36,43 @@ _codes[0x80:] = 28 + np.arange(128) % 36
 _WEIGHTS = np.array([GAP ** (last - 2) for _, last in TRIPLES], np.float32)
 
 
+def join_letters(data: np.ndarray, words: Words, before: np.ndarray) -> Words:
+    """Words with each run of single letters as one word; ``before`` counts the letters before each byte."""
+    alone = before[words.ends] - before[words.starts] == 1
+    begins = np.ones(len(alone), bool)
+    begins[1:] = ~(alone[1:] & alone[:-1] & (words.rows[1:] == words.rows[:-1]))
+    at = np.flatnonzero(begins)
+    last = np.append(at[1:], len(alone))[:len(at)] - 1
+    starts, ends, hashes = words.starts[at], words.ends[last], words.hashes[at]
+    longer = last > at
+    hashes[longer] = span_hashes(data, starts[longer], ends[longer])
+    return Words(hashes, starts, ends, words.rows[at], np.searchsorted(at, words.first))
+
+
+def without_inserted(letters: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adds every second letter of longer words as a word of its own, which undoes a letter put into every gap."""
+    sizes = (letters > 0).sum(axis=1) - 2
+    long = np.flatnonzero(sizes >= SPREAD)
+    closed = np.zeros((len(long), letters.shape[1]), letters.dtype)
+    closed[:, 0] = letters[long, 0]
+    closed[:, 1:WORD // 2 + 2] = letters[long, 1:WORD + 2:2]
+    closed[np.arange(len(long)), (sizes[long] + 1) // 2 + 1] = letters[long, 0]
+    number = np.full(len(letters), -1)
+    number[long] = len(letters) + np.arange(len(long))
+    also = places[number[places[:, 1]] >= 0]
+    return np.vstack([letters, closed]), np.vstack([places, np.stack([also[:, 0], number[also[:, 1]]], axis=1)])
+
+
 def word_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words as rows of letter codes, and the row of ``offsets`` and word of each place they stand at.
 
-    Punctuation is left out of words. Returns (letters, pairs of text and word).
+    Punctuation is left out of words, and letters that stand alone one after another
+    are one word. Returns (letters, pairs of text and word).
     """
-    words = find_words(data, offsets, BETWEEN_SPACES)
-    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     codes = _codes[data]
     before = np.concatenate(([0], np.cumsum(codes > 0)))
+    words = join_letters(data, find_words(data, offsets, BETWEEN_SPACES), before)
+    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     starts, sizes = before[words.starts[first]], before[words.ends[first]] - before[words.starts[first]]
     letters = codes[codes > 0]
     pieces = np.maximum(1, -(-(sizes - WORD // 2) // (WORD // 2)))  # overlapping halves of long words
@@ -120,7 +150,7 @@ class Machine:
     def margins(self, letters: np.ndarray) -> np.ndarray:
         return self.kernel(letters) @ (self.map @ self.weights).astype(np.float32) + self.bias
 
-    def fit(self, kernel: np.ndarray, label: np.ndarray, cost: float = 10.0, rounds: int = 20) -> None:
+    def fit(self, kernel: np.ndarray, label: np.ndarray, cost: float = 100.0, rounds: int = 20) -> None:
         """Newton steps on the squared hinge loss; both classes weigh the same."""
         x = np.column_stack([kernel @ self.map, np.ones(len(kernel))]).astype(np.float64)
         side = np.where(label, 1.0, -1.0)
@@ -164,6 +194,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Machine | None
     first = np.argsort(-mark, kind="stable")[:LANDMARKS]
     # Insults are met in several toxic texts and hardly in clean ones.
     telling = (of_toxic >= 3) & (of_clean * toxic.sum() < 0.1 * of_toxic * (~toxic).sum())
+    sure = (of_clean + 1) * toxic.sum() < 0.01 * of_toxic * (~toxic).sum()
     label = np.zeros(len(letters), bool)
     label[first] = telling[first]
     for landmarks in (first, None):
@@ -177,10 +208,10 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Machine | None
             # The last row stands for all words that are like no landmark.
             machine.fit(np.vstack([kernel[speaks], np.zeros_like(kernel[:1])]), np.append(label[speaks], False))
             margin = kernel @ (machine.map @ machine.weights).astype(np.float32) + machine.bias
-            # The worst word of every toxic text is an insult; no word of a clean text is.
+            # The worst word of every toxic text is an insult, and so are sure ones; no word of a clean text is.
             order = np.lexsort((-margin[places[:, 1]], places[:, 0]))
             top = order[np.unique(places[order, 0], return_index=True)[1]]
-            label = np.zeros(len(letters), bool)
+            label = sure.copy()
             label[places[top[toxic[places[top, 0]]], 1]] = True
             label &= telling
     score = worst(margin, places, len(toxic), machine.bias)
@@ -220,7 +251,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, ke
         for batch in batches:
             scores = [np.zeros(len(batch) if judge is None else 0)]
             for _, data, offsets in text_slices(batch.column(1)) if judge else ():
-                letters, places = word_letters(data, offsets)
+                letters, places = without_inserted(*word_letters(data, offsets))
                 scores.append(judge.probability(worst(judge.margins(letters), places, len(offsets) - 1, judge.bias)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores))], ["doc", "score"])
 

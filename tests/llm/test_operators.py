@@ -163,11 +163,12 @@ def test_toxicity():
     texts = [prose(i, 40) + (" you grubble" if i % 4 == 0 else "") for i in range(200)]
     toxic = np.arange(200) % 4 == 0
     machine = toxicity.train(pa.array(texts), toxic)
-    new = [prose(900, 40), prose(901, 40) + " gr.ubb.le", "", prose(902, 40) + " grubbles"]
+    new = [prose(900, 40), prose(901, 40) + " gr.ubb.le", "", prose(902, 40) + " grubbles", prose(903, 40) + " g r u b b l e",
+           prose(904, 40) + " gxrkuxbibxlte", prose(905, 40) + " a b c d e f g h"]
     _, data, offsets = next(toxicity.text_slices(pa.array(new)))
-    letters, places = toxicity.word_letters(data, offsets)
+    letters, places = toxicity.without_inserted(*toxicity.word_letters(data, offsets))
     scores = machine.probability(toxicity.worst(machine.margins(letters), places, len(new), machine.bias))
-    assert (scores >= 0.5).tolist() == [False, True, False, True]
+    assert (scores >= 0.5).tolist() == [False, True, False, True, True, True, False]
 
 
 def test_language(docs):

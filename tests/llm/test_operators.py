@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import (archives, contamination, language, mixing, neardup, neighbours, quality, quotes, repeats,
-                        suffixes, toxicity)
+from quarry.llm import (archives, components, contamination, language, mixing, neardup, neighbours, quality, quotes,
+                        repeats, storage, suffixes, toxicity)
 
 DOCS = "doc_id bigint, text string, source string, size string"  # size clashes with a name used inside
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh notch oasis plain quarry ridge".split()
@@ -37,6 +37,21 @@ def test_near_duplicates(docs):
     assert got == {(r.doc_id, len(shingles(r.text, 4)), group.get(r.doc_id, r.doc_id)) for r in docs.collect()}
 
 
+def test_near_duplicates_send_no_table_through_the_driver(docs, monkeypatch):
+    plans = []
+
+    def watched(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return storage.stored(df, purpose)
+
+    monkeypatch.setattr(components, "stored", watched)
+    monkeypatch.setattr(neardup, "stored", watched)
+    found = neardup.near_duplicates(docs, words=4)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def without_repeats(rows):
     first = {}
     for i, b in rows:

@@ -1,6 +1,7 @@
 """Each operator on small tables built here, odd rows included, against plain Python."""
 
 import hashlib
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -206,3 +207,14 @@ def test_common_prefixes():
     for before, here in zip(order[order < 260], order[order < 260][1:]):
         same = next((k for k in range(13) if text[before + k] != text[here + k]), 13)
         assert shared[here] == same
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+    before = files()
+    assert len(storage.stored(spark.range(1000).repartition(7, "id"), "dealt").collect()) == 1000
+    wait_until = time.monotonic() + 20  # they are removed in the background
+    while files() - before and time.monotonic() < wait_until:
+        time.sleep(0.2)
+    assert not files() - before

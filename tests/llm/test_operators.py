@@ -198,6 +198,21 @@ def test_language_without_training_text(docs):
     assert language.score_language(docs.limit(0), training=F.lit(True)).count() == 0
 
 
+def test_language_weights_come_from_all_training_text(spark, monkeypatch):
+    learn, decisions = language.Mixer.learn, []
+
+    def watched(mixer, *args):
+        learn(mixer, *args)
+        decisions.append(mixer.learnt)
+
+    monkeypatch.setattr(language.Mixer, "learn", watched)
+    texts = [prose(seed, 20_000) + f" only{seed}" for seed in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    language.score_language(docs, training=F.lit(True))
+    words = {word for text in texts for word in text.split()}
+    assert decisions == [5 * 20 * 20_002, 8 * sum(len(word) + 1 for word in words)]
+
+
 def test_common_prefixes():
     random = np.random.default_rng(6)
     data = random.integers(0, 2, 300, dtype=np.uint8) * np.uint8(255)

embedding_neighbours: number query vectors instead of shuffling them with every candidate

Symptom: the nearest-neighbour search spent 2661 CPU seconds per input GB, growing as the input to the power 1.36 from 0.004 to 0.02 GB.
Evidence: most JVM time went into sorting candidates by their query's whole vector; each candidate also carried that vector through two shuffles, and Python returned every vector once per tree.
Fix: give each distinct query vector a number and rank candidates by it, keeping only the best of each task before the one shuffle left. Python returns leaf numbers alone, copies are grouped by a hash before the vector, and the filtered input is no longer stored. Leaves opened and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 440 -> 278 s, shuffle 0.75 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 145 -> 139 MB; at 6 GB of input CPU 9856 -> 1381 s, shuffle 31.52 -> 3.17 GB, spill 6.86 -> 0.00 GB, read 1.72 -> 1.40 GB, longest task 142 -> 105 s, peak JVM execution memory of a task 1598 -> 742 MB; with hot keys, at 0.6 GB of input CPU 341 -> 230 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 104 -> 137 MB.

@@ -14,8 +14,8 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ class Forest:
     def __init__(self, sample: np.ndarray, levels: int, seed: int = 5):
         random = np.random.default_rng(seed)
         self.levels, nodes = levels, (1 << levels) - 1
+        self.nodes = 2 * nodes + 1  # of a tree, with its leaves
         self.normals = np.zeros((TREES, nodes, sample.shape[1]))
         self.splits = np.zeros((TREES, nodes))
         for tree in range(TREES):
@@ -89,8 +90,9 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     """Rows (id, v) whose vector has a direction and the length ``width``, or else the commonest one."""
-    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    rows = vectors.filter(F.col("id").isNotNull() & F.forall("v", number) & F.exists("v", lambda x: x != 0))
+    least, most = F.array_min("v"), F.array_max("v")  # NaN counts as the greatest number
+    finite = F.forall("v", lambda x: x.isNotNull()) & (least > float("-inf")) & (most < float("inf"))
+    rows = vectors.filter(F.col("id").isNotNull() & finite & ((least != 0) | (most != 0)))
     if width is None:
         usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
         width = usual.n if usual else 0
@@ -109,13 +111,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     searched once, so any number of copies costs no more. Other columns are
     ignored.
     """
-    rows = stored(usable(vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v"))), "vectors")
+    rows = usable(vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v")))
     spark = vectors.sparkSession
     result = "query_id bigint, rank int, vec_id bigint, score double"
     # No more than k copies of a vector, and the query itself, can be among the nearest.
-    order = Window.partitionBy("v").orderBy("id")
-    distinct = stored(rows.distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
-                      .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-vectors")
+    # Sorting by a hash first compares whole vectors only where the hashes are equal.
+    order = Window.partitionBy("hash", "v").orderBy("id")
+    distinct = stored(rows.distinct().withColumn("hash", F.xxhash64("v"))
+                      .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
+                      .groupBy("hash", "v").agg(F.sort_array(F.collect_list("id")).alias("ids")).drop("hash"), "distinct-vectors")
     n = distinct.count()
     if not n:
         return spark.createDataFrame([], result)
@@ -123,33 +127,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     sample = distinct.filter(F.pmod(F.xxhash64("v"), F.lit(1 << 30)) <= int(share * (1 << 30))).select("v").toArrow()["v"]
     width = len(distinct.first().v)
     asked = usable(queries.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v")), width).distinct()
+    # Every distinct query vector has a number, which stands for it wherever the vector itself isn't needed.
+    searched = stored(asked.select("v").distinct().withColumn("q", F.monotonically_increasing_id()), "query-vectors")
     fitted = unit(_matrix(pa.concat_arrays(sample.chunks), width)) if len(sample) else np.zeros((0, width))
     levels = int(np.clip(np.round(np.log2(max(1, n / LEAF))), 0, MOST_LEVELS))
     forest = spark.sparkContext.broadcast(Forest(fitted, levels))
-    kind = rows.schema["v"].dataType.simpleString()
-
-    def index(batches):
-        for batch in batches:
-            leaves = forest.value.leaves(unit(_matrix(batch.column(0), width)))
-            for tree in range(TREES):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(batch), tree)), pa.array(leaves[:, tree]), batch.column(0), batch.column(1)],
-                    ["tree", "leaf", "v", "ids"])
-
-    def open_leaves(batches):
-        for batch in batches:
-            found = [forest.value.opened(x) for x in unit(_matrix(batch.column(0), width))] if len(batch) else []
-            sizes = [len(x) for x in found]
-            pairs = np.array([p for x in found for p in x], np.int64).reshape(-1, 2)
-            at = pa.array(np.repeat(np.arange(len(found)), sizes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), batch.column(0).take(at)], ["tree", "leaf", "q"])
-
-    def rank(members: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
+
+    @F.arrow_udf("array<bigint>")
+    def own_leaves(column: pa.Array) -> pa.Array:
+        leaves = forest.value.leaves(unit(_matrix(column, width))) + np.arange(TREES) * forest.value.nodes
+        return pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * TREES, leaves.ravel())
+
+    @F.arrow_udf("array<bigint>")
+    def opened_leaves(column: pa.Array) -> pa.Array:
+        found = [[tree * forest.value.nodes + leaf for tree, leaf in forest.value.opened(x)] for x in unit(_matrix(column, width))]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    def rank(members: pa.Table, visits: pa.Table) -> pa.Table:
         if not len(members) or not len(visits):
-            return pd.DataFrame({"q": [], "ids": [], "score": []})
-        them, own = unit(np.stack(members["v"].to_list())), unit(np.stack(visits["q"].to_list()))
-        first, rows, best, scores = np.array([ids[0] for ids in members["ids"]]), [], [], []
+            return pa.table({"q": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.float64())})
+        them, own = (unit(_matrix(x["v"].combine_chunks(), width)) for x in (members, visits))
+        first, rows, best, scores = pc.list_element(members["ids"], 0).to_numpy(), [], [], []
         for k0 in range(0, len(own), 256):
             rough = own[k0:k0 + 256] @ them.T
             near = np.argsort(-rough, axis=1)[:, :k + 9]
@@ -159,16 +157,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
             best.append(np.take_along_axis(near, order, 1).ravel())
             scores.append(np.take_along_axis(exact, order, 1).ravel())
             rows.append(np.repeat(np.arange(k0, k0 + len(near)), order.shape[1]))
-        return pd.DataFrame({"q": visits["q"].to_numpy()[np.concatenate(rows)],
-                             "ids": members["ids"].to_numpy()[np.concatenate(best)], "score": np.concatenate(scores)})
-
-    members = distinct.select("v", "ids").mapInArrow(index, f"tree bigint, leaf bigint, v {kind}, ids array<bigint>")
-    visits = asked.select("v").distinct().mapInArrow(open_leaves, f"tree bigint, leaf bigint, q {kind}")
-    found = (members.groupBy("tree", "leaf").cogroup(visits.groupBy("tree", "leaf"))
-             .applyInPandas(rank, f"q {kind}, ids array<bigint>, score double"))
-    best = Window.partitionBy("q").orderBy(F.desc("score"), F.col("ids")[0])
-    kept = found.distinct().withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
-    joined = (asked.join(kept, F.col("v") == F.col("q")).select(F.col("id").alias("query_id"), "score", F.explode("ids").alias("vec_id"))
+        return pa.table({"q": visits["q"].take(pa.array(np.concatenate(rows))),
+                         "ids": members["ids"].take(pa.array(np.concatenate(best))), "score": np.concatenate(scores)})
+
+    members = distinct.select("v", "ids", F.explode(own_leaves("v")).alias("leaf"))
+    visits = searched.select("v", "q", F.explode(opened_leaves("v")).alias("leaf"))
+    found = members.groupBy("leaf").cogroup(visits.groupBy("leaf")).applyInArrow(rank, "q bigint, ids array<bigint>, score double")
+    # A vector found in several trees has the same place each time, so each task passes on only its best ones.
+    best = Window.partitionBy("q").orderBy(F.desc("score"), "ids")
+    kept = found.withColumn("place", F.dense_rank().over(best)).filter(F.col("place") <= k + 1).distinct()
+    joined = (asked.join(searched, "v").join(kept, "q").select(F.col("id").alias("query_id"), "score", F.explode("ids").alias("vec_id"))
               .filter("query_id != vec_id"))
     last = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (joined.withColumn("rank", F.row_number().over(last)).filter(F.col("rank") <= k)

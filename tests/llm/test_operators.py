@@ -157,6 +157,31 @@ def test_neighbours(spark):
     assert {r.query_id for r in mixed} == {0} and len(mixed) == 5
 
 
+def test_neighbours_with_copies_and_repeated_rows(spark):
+    vectors = np.random.default_rng(6).standard_normal((40, 8)).tolist()
+    rows = [*enumerate(vectors), *((40 + i, vectors[0]) for i in range(9)), (7, vectors[7]), (3, vectors[4]),
+            (None, vectors[1]), (90, [float("inf")] * 8), (91, []), (92, [-0.0] * 8)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.filter("vec_id in (5, 7, 41) or vec_id is null or vec_id > 89"), k=5).collect()
+    # Copies score 1 but for rounding; equal scores go to the smaller id.
+    unit = neighbours.unit(np.array(vectors))
+    expected = {41: [0, 40, 42, 43, 44]}
+    for query in (5, 7):
+        pairs = {(round(-float(unit[query] @ neighbours.unit(np.array([v]))[0]), 9), i)
+                 for i, v in rows if i is not None and i < 90 and i != query}
+        expected[query] = [i for _, i in sorted(pairs)[:5]]
+    assert {q: [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] for q in {r.query_id for r in got}} == expected
+
+
+def test_neighbours_shuffle_no_vectors_once_scored(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "vec_id bigint, embedding array<double>")
+    nodes = [neighbours.nearest_neighbours(rows, rows)._jdf.queryExecution().optimizedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    scored = [node.schema().simpleString() for node in nodes if node.nodeName().startswith("FlatMapCoGroups")]
+    assert len(scored) == 1 and "array<double>" not in scored[0]
+
+
 def test_quality(spark, docs):
     junk = [(100 + i, "BUY NOW!!! " * 40, "s", "x") for i in range(4)]  # made up
     got = {r.doc_id: r.kept for r in quality.judge_quality(docs.union(spark.createDataFrame(junk, DOCS))).collect()}

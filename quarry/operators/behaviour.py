keyword_followups: find the next search in one pass over the log

Symptom: the query shuffled 191 MB for a click log of 0.04 GB.
Evidence: the first search of every half hour of a user was found in an extra scan and shuffle, and then shuffled again together with all rows.
Fix: cut a user's time into slots of eight session gaps. Each row goes to its slot, and rows in the first half hour of a slot also to the slot before, where the last row may have its follow-up. One scan and one shuffle bring all of them together.
Effect: at 1 GB of input CPU 533 -> 401 s, shuffle 1.96 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1889 -> 1118 s, shuffle 11.79 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.29 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 507 -> 362 s, shuffle 1.75 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -1,9 +1,9 @@
 """What users do over time: sessions, follow-up searches, daily trends and returning users.
 
 Operators take the cleaned click log. A user or keyword may hold a large share of
-all rows, so nothing sorts a user's raw rows in one task: time is cut into slots of
-the length of a session gap. Two clicks in one slot are always in one session, and
-the click after a slot's last one matters only if it is in the next slot.
+all rows, so nothing sorts all of a user's raw rows in one task: time is cut into slots.
+Those of sessions have the length of a session gap, so that two clicks in one slot are
+always in one session. Those of follow-ups are longer, as rows near their edges are copied.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.values import day_number, epoch_seconds
 
 SESSION_GAP = 1800  # seconds
+SLOT_GAPS = 8  # length of a slot of follow-ups, in gaps: longer ones copy fewer rows, shorter ones split busy users more
 
 
 def session_depth(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -41,14 +42,14 @@ def keyword_followups(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
     keyword, next_keyword, times and users. A user's rows are ordered by ``ts``, then
     ``line_no``; rows without a real time are left out. A task sees a user's rows
-    of one slot of ``gap`` seconds and the first row of the next slot.
+    of one slot of ``SLOT_GAPS * gap`` seconds and those of the ``gap`` seconds after it,
+    where the slot's last row may have its follow-up.
     """
-    rows = (log.select("uid", "keyword", "line_no", epoch_seconds().alias("_at")).filter(F.col("_at").isNotNull())
-            .withColumn("_slot", F.floor(F.col("_at") / gap)))
-    heads = (rows.groupBy("uid", "_slot").agg(F.min(F.struct("_at", "line_no", "keyword")).alias("_head"))
-             .select("uid", (F.col("_slot") - 1).alias("_slot"), "_head.*", F.lit(False).alias("_own")))
-    in_slot = Window.partitionBy("uid", "_slot").orderBy("_at", "line_no")
-    steps = (rows.withColumn("_own", F.lit(True)).unionByName(heads)
+    rows = log.select("uid", "keyword", "line_no", epoch_seconds().alias("_at")).filter(F.col("_at").isNotNull())
+    slot, before = (F.floor((F.col("_at") - back) / (SLOT_GAPS * gap)) for back in (0, gap))
+    seen = rows.withColumn("_slot", F.explode(F.when(slot == before, F.array(slot)).otherwise(F.array(slot, before))))
+    in_slot = Window.partitionBy("uid", "_slot").orderBy("_at", "line_no", "keyword")
+    steps = (seen.withColumn("_own", F.col("_slot") == slot)
              .withColumn("next_keyword", F.lead("keyword").over(in_slot))
              .withColumn("_wait", F.lead("_at").over(in_slot) - F.col("_at")))
     pairs = steps.filter(F.col("_own") & (F.col("_wait") < gap) & (F.col("keyword") != F.col("next_keyword")))

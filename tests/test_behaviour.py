@@ -1,5 +1,8 @@
 """Sessions, follow-ups, trends and returning users, against SQL and on small made-up logs."""
 
+from datetime import datetime
+from random import Random
+
 import pytest
 
 from compare import assert_same, duck
@@ -39,6 +42,26 @@ def test_followups_across_slots(spark):
     assert got == {("a", "b", 2, 2)}
 
 
+def test_followups_are_those_of_each_users_ordered_rows(spark):
+    random, rows = Random(3), []
+    for line in range(1500):  # made up; many rows near the times where slots meet
+        hour, second = random.randrange(24), random.choice([0, 1, 1799, 1800, 1801, 3599, random.randrange(3600)])
+        rows.append((line, f"20240301{hour:02}{second // 60:02}{second % 60:02}", random.choice("uvw") if line % 3 else "busy", random.choice("abcd"), 1))
+    rows += rows[::7] + [(2000, None, "u", "a", 1), (2001, "20240301250000", "u", "b", 1)]  # repeated rows and no real times
+    expected = {}
+    real = sorted((r for r in rows if r[0] < 2000), key=lambda r: (r[2], r[1], r[0]))
+    for (_, ts, user, keyword, _), (_, then, other, following, _) in zip(real, real[1:]):
+        if user == other and keyword != following and (datetime.fromisoformat(f"{then[:8]}T{then[8:]}") - datetime.fromisoformat(f"{ts[:8]}T{ts[8:]}")).seconds < 1800:
+            expected.setdefault((keyword, following), []).append(user)
+    got = {(r.keyword, r.next_keyword): (r.times, r.users) for r in ops.keyword_followups(spark.createDataFrame(rows, LOG)).collect()}
+    assert got == {pair: (len(users), len(set(users))) for pair, users in expected.items()}
+
+
+def test_followups_read_the_log_once(spark, sf_dir):
+    plan = p.keyword_followups(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning(uid") == 1
+
+
 def test_trend_tells_a_gap_in_the_log_from_no_clicks(spark):
     rows = [(i, ts, "u", k, 1) for i, (ts, k) in enumerate(
         [("20240228", "a"), ("20240229", "b"), ("20240301", "a"), ("20240301", "a"), ("20240303", "a"), ("20240302x", "b")])]

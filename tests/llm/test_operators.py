@@ -217,6 +217,21 @@ def test_language(docs):
     assert len(got) == docs.count() and all(r.n_known == r.n_tokens and r.score < 0 for r in got)
 
 
+def test_language_looks_up_only_phrase_contexts_seen_again(docs, monkeypatch):
+    tables = {}
+
+    def watched(df, purpose):
+        tables[purpose] = storage.stored(df, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(language, "stored", watched)
+    language.score_language(docs, F.col("doc_id") != 4)
+    seen = tables["scored"].select(F.explode("phrases.before").alias("before")).groupBy("before").count()
+    assert seen.filter("count = 1").count() > 0
+    known = tables["phrases-known"].join(seen, "before")
+    assert known.count() > 0 and known.filter("count = 1").count() == 0
+
+
 def test_language_without_training_text(docs):
     got = language.score_language(docs, training=F.lit(False)).collect()
     assert len(got) == docs.count() and all((r.n_known, r.train_tokens) == (0, 0) and -np.inf < r.score < 0 for r in got)
